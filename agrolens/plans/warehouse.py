@@ -104,6 +104,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def stage(self, df: DataFrame, name: str) -> str:
+        """Write a new version of a table without publishing it; returns its folder."""
+        return self._write(df, "tables", name)
+
+    def publish(self, staged: dict[str, str]) -> int:
+        """Publish already written table folders in one manifest step."""
+        previous = self.manifest()
+        tables = dict(previous["tables"] or {}) if previous else {}
+        tables.update(staged)
+        version = (previous["version"] if previous else 0) + 1
+        row = {"version": version, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+               "tables": tables, "progress": dict(previous["progress"] or {}) if previous else {},
+               "report": list(previous["report"] or []) if previous else []}
+        (self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.location}/_manifest/v{version:08d}"))
+        return version
+
     def commit(self, tables: dict[str, DataFrame], report: DataFrame,
                progress: dict[str, tuple[dt.datetime, int]]) -> int:
         """Write the changed tables and the report part, then publish them in one step."""

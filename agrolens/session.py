@@ -57,7 +57,47 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    An installed package is already on every worker; a source checkout is zipped once
+    per application into the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    import agrolens
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(agrolens.__file__))
+    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+        _SHIPPED.add(app)
+        return
+    shared = shared_dir(spark)
+    if shared.startswith("file:") or "://" not in shared:
+        folder = shared[len("file:"):] if shared.startswith("file:") else shared
+        os.makedirs(folder, exist_ok=True)
+    else:
+        # Python cannot write to the cluster file system directly; Spark distributes the
+        # archive from the driver to every executor.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="agrolens-code-")
+    target = os.path.join(folder, f"agrolens-{app}-{uuid.uuid4().hex[:8]}.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
