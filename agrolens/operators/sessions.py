@@ -28,25 +28,23 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap_second
     ev = (events.withColumn("_t", F.unix_micros(F.col(ts)))
           .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket))))
     local = Window.partitionBy(key, "_b").orderBy("_t", order)
+    by_bucket = Window.partitionBy(key).orderBy("_b")
 
     first_pass = ev.withColumn("_prev_local", F.lag("_t").over(local))
-    buckets = (ev.groupBy(key, "_b").agg(F.max("_t").alias("_last_t"))
-               .withColumn("_prev_bucket_last",
-                           F.lag("_last_t").over(Window.partitionBy(key).orderBy("_b")))
-               .select(key, "_b", "_prev_bucket_last"))
+    # last event of the previous non-empty bucket of the same key
+    buckets = (first_pass.groupBy(key, "_b").agg(F.max("_t").alias("_last_t"))
+               .select(key, "_b", F.lag("_last_t").over(by_bucket).alias("_prev_bucket_last")))
     flagged = (first_pass.join(buckets, [key, "_b"])
                .withColumn("_prev", F.coalesce("_prev_local", "_prev_bucket_last"))
-               .withColumn("_new", F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) >= F.lit(gap))))
-    started = flagged.withColumn(
-        "_start_local",
-        F.last(F.when(F.col("_new"), F.col("_t")), ignorenulls=True)
-        .over(local.rowsBetween(Window.unboundedPreceding, 0)))
-    carried = (flagged.where("_new").groupBy(key, "_b").agg(F.max("_t").alias("_last_start"))
-               .join(flagged.select(key, "_b").distinct(), [key, "_b"], "right")
-               .withColumn("_carry", F.last("_last_start", ignorenulls=True).over(
-                   Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-               .select(key, "_b", "_carry"))
-    return (started.join(carried, [key, "_b"])
+               .withColumn("_new", F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) >= F.lit(gap)))
+               .withColumn("_start_local",
+                           F.last(F.when(F.col("_new"), F.col("_t")), ignorenulls=True)
+                           .over(local.rowsBetween(Window.unboundedPreceding, 0))))
+    # session start carried into a bucket from earlier buckets of the key
+    carried = (flagged.groupBy(key, "_b").agg(F.max(F.when(F.col("_new"), F.col("_t"))).alias("_last_start"))
+               .select(key, "_b", F.last("_last_start", ignorenulls=True)
+                       .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    return (flagged.join(carried, [key, "_b"])
             .withColumn("session_start", F.timestamp_micros(F.coalesce("_start_local", "_carry")))
             .drop("_t", "_b", "_prev_local", "_prev_bucket_last", "_prev", "_new", "_start_local", "_carry"))
 

@@ -22,11 +22,22 @@ from agrolens.sources.tables import Inputs
 class Mart:
     """Lazy raw tables, dimensions and facts over the input tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, first_year: int = price_feed.DEFAULT_FIRST_YEAR):
+    def __init__(self, spark: SparkSession, root: str, first_year: int = price_feed.DEFAULT_FIRST_YEAR,
+                 materialize: bool = False):
+        """With ``materialize``, the parsed rows, dimensions and facts are checkpointed on
+        first use, for jobs that read them many times."""
         self.spark = spark
         self.root = root
         self.inputs = Inputs(spark, root)
         self.first_year = first_year
+        self.materialize = materialize
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from agrolens.functions.plan import cut_lineage
+
+        return cut_lineage(df)
 
     # fetch timelines (one row per attempt) and parsed rows of every successful load
     @cached_property
@@ -43,15 +54,15 @@ class Mart:
 
     @cached_property
     def production_rows(self) -> DataFrame:
-        return production_feed.rows(self.production_attempts)
+        return self._kept(production_feed.rows(self.production_attempts))
 
     @cached_property
     def weather_rows(self) -> DataFrame:
-        return weather_feed.rows(self.weather_attempts)
+        return self._kept(weather_feed.rows(self.weather_attempts))
 
     @cached_property
     def price_rows(self) -> DataFrame:
-        return price_feed.rows(self.price_attempts)
+        return self._kept(price_feed.rows(self.price_attempts))
 
     # raw tables after the last load
     @cached_property
@@ -69,23 +80,23 @@ class Mart:
     # dimensions and facts
     @cached_property
     def dim_municipality(self) -> DataFrame:
-        return mart.municipality_dimension(self.production_rows)
+        return self._kept(mart.municipality_dimension(self.production_rows))
 
     @cached_property
     def dim_crop(self) -> DataFrame:
-        return mart.crop_dimension(self.production_rows)
+        return self._kept(mart.crop_dimension(self.production_rows))
 
     @cached_property
     def fact_production(self) -> DataFrame:
-        return mart.production_fact(self.production_rows)
+        return self._kept(mart.production_fact(self.production_rows))
 
     @cached_property
     def fact_season_weather(self) -> DataFrame:
-        return mart.season_fact(self.weather_rows)
+        return self._kept(mart.season_fact(self.weather_rows))
 
     @cached_property
     def fact_monthly_price(self) -> DataFrame:
-        return mart.monthly_price_fact(self.price_rows)
+        return self._kept(mart.monthly_price_fact(self.price_rows))
 
     @cached_property
     def crop_codes(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agrolens.operators import lookups, quota, request_log
+from agrolens.operators import logged_calls, lookups, quota, request_log
 from agrolens.plans.dashboards import Dashboards
 from agrolens.plans.model import Mart
 from agrolens.sources.tables import read_table
@@ -71,3 +72,14 @@ def heavy_hitter_clients_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, root: str) -> DataFrame:
     return request_log.client_sessions(_requests(spark, root))
+
+
+def replay_logged_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every admitted lookup call of the request log: event_id, tool, status, result_rows."""
+    req = _requests(spark, root)
+    admitted = quota.tiered_quota(req).where(F.col("decision") == "admitted").select("event_id")
+    calls = (quota.distinct_events(req).where(F.col("tool").isin(*logged_calls.TOOLS))
+             .join(admitted, "event_id", "left_semi").select("event_id", "tool", "arguments"))
+    d = Dashboards(Mart(spark, root, materialize=True))
+    return logged_calls.count_results(logged_calls.parse_calls(calls), d.production_view(),
+                                      d.season_weather_view(), d.monthly_price_view(), d.revenue_per_hectare())
