@@ -19,10 +19,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder (shared storage on a cluster),
-    so later stages read it back instead of recomputing its plan after a lost executor."""
-    from agrolens.session import shared_dir
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as Parquet in a new folder below the session's checkpoint folder
+    (shared storage on a cluster) and continue from that table.
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    Later stages read the files instead of re-running the plan, and a lost executor only
+    costs the tasks of the current stage. Unlike ``DataFrame.checkpoint``, the plan runs
+    once, and the table keeps its columnar layout.
+    """
+    from agrolens.session import new_work_dir
+
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

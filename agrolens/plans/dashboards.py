@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrolens.operators import analytics, indicators, quality
+from agrolens.operators import analytics, forecast, indicators, quality
 from agrolens.plans.model import Mart
 
 VIEW_NAMES = ("production_view", "season_weather_view", "monthly_price_view", "rain_vs_yield",
@@ -154,3 +154,20 @@ def price_volatility(spark: SparkSession, root: str) -> DataFrame:
 def rain_yield_regression(spark: SparkSession, root: str) -> DataFrame:
     m = Mart(spark, root)
     return analytics.rain_yield_regression(m.fact_production, m.fact_season_weather)
+
+
+def yield_forecast(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    m = Mart(spark, root)
+    return forecast.yield_forecast(m.fact_production, m.fact_season_weather, year)
+
+
+def price_forecast(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
+    return forecast.price_forecast(Mart(spark, root).fact_monthly_price, horizon)
+
+
+def rain_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.rain_anomaly_alerts(season_rain_anomaly(spark, root))
+
+
+def price_outlier_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.price_outlier_alerts(Mart(spark, root).fact_monthly_price)
