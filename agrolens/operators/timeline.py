@@ -52,6 +52,18 @@ def is_current(valid_until: str | Column = "valid_until") -> Column:
     return col.getField("body_id") == F.lit(END_ID)
 
 
+def spread_by_slice(bodies: DataFrame, slice_cols: list[str]) -> DataFrame:
+    """Hash-partition fetch attempts by slice before their bodies are parsed.
+
+    The replay window needs exactly this distribution, so the shuffle moves ahead of the
+    parse instead of being added, and parsing runs in parallel across slices even when a
+    log arrives as a few large files. The partition count is fixed, so adaptive
+    execution does not merge the partitions back into one task.
+    """
+    n = max(int(bodies.sparkSession.sparkContext.defaultParallelism), 1)
+    return bodies.repartition(n, *slice_cols)
+
+
 def with_validity(attempts: DataFrame, slice_cols: list[str], ok_col: str = "ok") -> DataFrame:
     """Add ``loaded_at`` and ``valid_until`` to every attempt.
 

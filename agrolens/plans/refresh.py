@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import clean_place_name, growing_season
+from agrolens.functions.plan import cut_lineage
 from agrolens.operators import mart
 from agrolens.operators.timeline import end_marker, is_current, last_present, load_order
 from agrolens.schemas import MEASURE
@@ -141,7 +142,9 @@ def advance(feed: str, state: MartState, bodies: DataFrame, load_time: dt.dateti
     the caller publishes nothing.
     """
     slice_cols = SLICES[feed]
-    timeline = timeline_of(feed, bodies, series, first_year)
+    # Parse the batch once: the attempts with their parsed payloads are written to the
+    # shared folder, and every table of the step is derived from that copy.
+    timeline = cut_lineage(timeline_of(feed, bodies, series, first_year))
     new_rows = rows_of(feed, timeline).withColumn("ingested_at", F.lit(load_time).cast("timestamp"))
     stored_raw = state.get(RAWS[feed])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrolens.functions.plan import cut_lineage
 from agrolens.operators import logged_calls, lookups, quota, request_log
 from agrolens.plans.dashboards import Dashboards
 from agrolens.plans.model import Mart
@@ -81,5 +82,7 @@ def replay_logged_calls(spark: SparkSession, root: str) -> DataFrame:
     calls = (quota.distinct_events(req).where(F.col("tool").isin(*logged_calls.TOOLS))
              .join(admitted, "event_id", "left_semi").select("event_id", "tool", "arguments"))
     d = Dashboards(Mart(spark, root, materialize=True))
-    return logged_calls.count_results(logged_calls.parse_calls(calls), d.production_view(),
+    # The parsed calls feed six branches of the plan; stage them once.
+    parsed = cut_lineage(logged_calls.parse_calls(calls))
+    return logged_calls.count_results(parsed, d.production_view(),
                                       d.season_weather_view(), d.monthly_price_view(), d.revenue_per_hectare())

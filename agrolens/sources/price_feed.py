@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import parse_measure
 from agrolens.functions.plan import checked_broadcast
-from agrolens.operators.timeline import with_validity
+from agrolens.operators.timeline import spread_by_slice, with_validity
 from agrolens.schemas import PRICE_PAYLOAD
 
 SLICE = ["series_id"]
@@ -34,7 +34,7 @@ def attempts(bodies: DataFrame, series: DataFrame, first_year: int = DEFAULT_FIR
     """
     parsed = F.from_json(F.col("body"), PRICE_PAYLOAD, {"mode": "PERMISSIVE"})
     known = checked_broadcast(series.select("series_id", "crop_id", "kg_per_bag"))
-    staged = (bodies.select("body_id", "series_id", "fetched_at", "http_status", "body",
+    staged = (spread_by_slice(bodies, SLICE).select("body_id", "series_id", "fetched_at", "http_status", "body",
                             parsed.getField("value").alias("_v"), parsed.isNotNull().alias("_parsed"))
               .join(known, "series_id", "left")
               .withColumn("_known", F.col("crop_id").isNotNull() | F.col("kg_per_bag").isNotNull()))

@@ -63,3 +63,28 @@ def test_warehouse_refresh_report_and_tables(spark, root, tmp_path):
 def test_measure_parsing_rules():
     assert brute.measure("..") is None and brute.measure("X") is None and brute.measure("NaN") is None
     assert brute.measure("1.2345675") == Decimal("1.234568")
+
+
+def test_second_refresh_changes_nothing(spark, tmp_path):
+    root = ROOTS[0]
+    location = str(tmp_path / "wh")
+    first = rows_of(mart_jobs.refresh_warehouse(spark, root, location=location),
+                    ["feed", "body_id", "slice", "outcome", "rows_loaded"])
+    from agrolens.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, location)
+    before = {n: wh.table(n).drop("ingested_at").collect() for n in ("fact_production", "dim_municipality", "raw_weather")}
+    version = wh.manifest()["version"]
+    again = rows_of(mart_jobs.refresh_warehouse(spark, root, location=location),
+                    ["feed", "body_id", "slice", "outcome", "rows_loaded"])
+    assert again == first and Warehouse(spark, location).manifest()["version"] == version
+    after = {n: wh.table(n).drop("ingested_at").collect() for n in before}
+    assert all(sorted(map(tuple, before[n]), key=repr) == sorted(map(tuple, after[n]), key=repr) for n in before)
+
+
+def test_views_stay_in_the_jvm(spark):
+    from agrolens.plans import dashboards
+
+    for job in (dashboards.production_view, dashboards.revenue_per_hectare, dashboards.price_seasonality):
+        plan = job(spark, ROOTS[0])._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan
