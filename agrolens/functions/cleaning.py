@@ -15,9 +15,6 @@ from agrolens.schemas import MEASURE
 STATE_SUFFIX = r"\s*-\s*RS$"
 DEFAULT_STATE = "RS"
 
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
-
 def parse_measure(text: Column) -> Column:
     """Text to a 6-place decimal; '..', '...', '-', 'X', null or any other non-number give null."""
     return text.try_cast(MEASURE)

@@ -53,15 +53,17 @@ def is_current(valid_until: str | Column = "valid_until") -> Column:
 
 
 def spread_by_slice(bodies: DataFrame, slice_cols: list[str]) -> DataFrame:
-    """Hash-partition fetch attempts by slice before their bodies are parsed.
-
-    The replay window needs exactly this distribution, so the shuffle moves ahead of the
-    parse instead of being added, and parsing runs in parallel across slices even when a
-    log arrives as a few large files. The partition count is fixed, so adaptive
-    execution does not merge the partitions back into one task.
+    """Spread fetch attempts evenly over tasks before their bodies are parsed.
+
+    A log often arrives as a few large files, which would parse in a handful of tasks.
+    Round-robin partitioning spreads the parsing whatever the slices look like (a slice
+    with a third of all attempts still parses in parallel); the replay window then
+    shuffles the parsed attempts by ``slice_cols`` once, and that exchange is reused by
+    every table derived from them. The partition count is fixed, so adaptive execution
+    does not merge the partitions back into one task.
     """
     n = max(int(bodies.sparkSession.sparkContext.defaultParallelism), 1)
-    return bodies.repartition(n, *slice_cols)
+    return bodies.repartition(n)
 
 
 def with_validity(attempts: DataFrame, slice_cols: list[str], ok_col: str = "ok") -> DataFrame:
