@@ -76,3 +76,23 @@ def test_sessions_split_at_full_gaps_across_buckets(spark):
     got = {r.event_id: r.session_start for r in assign_sessions(ev, "client", "ts", "event_id", 60, 3600).collect()}
     starts = [0, 0, 0, 149, 3599, 3599, 3599, 3720, 7300]
     assert [got[i] for i in range(len(secs))] == [T0 + dt.timedelta(seconds=s) for s in starts]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_bursts_match_reference_across_small_batches(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows, t = [], 0.0
+    for i in range(1500):
+        t += rng.choice([0.0, 0.5, 1.0, 5.0, 59.0, 60.0, 61.0, 300.0])
+        rows.append((i, rng.choice(["a", "b", "c", "hot", "hot", "hot"]), t))
+    ev = events(spark, rows)
+    ref_rows = [(c, int(s * 1_000_000), i) for i, c, s in rows]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        for limit in (1, 3, 30):
+            got = admitted(quota.sliding_quota(ev, 60, limit))
+            assert got == brute.sliding(ref_rows, 60_000_000, limit)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
