@@ -69,3 +69,18 @@ def test_minute_counts_and_dedupe(spark, tmp_path):
     assert got == {(k[0].to_pydatetime(), k[1]): v for k, v in expected.items()}
     deduped = rs.dedupe_request_log(spark, str(src), location=str(tmp_path / "dd"))
     assert deduped.count() == df["event_id"].nunique() == deduped.select("event_id").distinct().count()
+
+
+@pytest.mark.skipif(not os.path.isdir(ROOT), reason="needs the sf0.001 tables")
+def test_feed_stream_matches_batch_refresh(spark, tmp_path):
+    from agrolens.plans import mart_jobs
+    from agrolens.plans.warehouse import Warehouse
+    from agrolens.streaming import feeds
+
+    cols = ["feed", "body_id", "slice", "outcome", "rows_loaded"]
+    streamed = feeds.stream_feed_loads(spark, ROOT, location=str(tmp_path / "s"))
+    batch = mart_jobs.refresh_warehouse(spark, ROOT, location=str(tmp_path / "b"))
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+    a, b = Warehouse(spark, str(tmp_path / "s" / "warehouse")), Warehouse(spark, str(tmp_path / "b"))
+    for name in ("fact_production", "fact_season_weather", "fact_monthly_price"):
+        assert sorted(map(tuple, a.table(name).collect())) == sorted(map(tuple, b.table(name).collect()))
