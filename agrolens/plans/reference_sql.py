@@ -48,7 +48,8 @@ prod_rows AS (
            TRY_CAST(json_extract_string(e, '$.D2C') AS INTEGER) AS variable_id,
            json_extract_string(e, '$.D2N') AS variable,
            json_extract_string(e, '$.MN') AS unit,
-           TRY_CAST(json_extract_string(e, '$.V') AS DECIMAL(18,6)) AS value
+           TRY_CAST(json_extract_string(e, '$.V') AS DECIMAL(18,6)) AS value,
+           json_extract_string(e, '$.V') AS value_text
     FROM prod_el JOIN prod_ok o USING (body_id)
 )"""
 
@@ -318,3 +319,87 @@ BY_QUERY = {
     "price_gaps": PRICE_GAPS,
     "duplicate_measures": DUPLICATE_MEASURES,
 }
+
+
+_ALL = (PRODUCTION_ATTEMPTS, WEATHER_ATTEMPTS, PRICE_ATTEMPTS, FACTS)
+_VIEWS = r"""
+season_weather_view AS (
+    SELECT f.municipality_id, d.municipality, f.season, f.season_rain_mm, f.season_et0_mm
+    FROM fact_season_weather f JOIN dim_municipality d USING (municipality_id)
+),
+monthly_price_view AS (
+    SELECT p.crop_id, c.crop, p.year, p.month, p._scaled AS price_micro, p.kg_per_bag
+    FROM fact_monthly_price p JOIN dim_crop c USING (crop_id)
+)"""
+
+SEASON_WEATHER_VIEW = _with(*_ALL, _VIEWS) + """
+SELECT * FROM season_weather_view"""
+
+MONTHLY_PRICE_VIEW = _with(*_ALL, _VIEWS) + """
+SELECT crop_id, crop, year, month, CAST(CAST(price_micro AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) AS price_per_bag,
+       kg_per_bag
+FROM monthly_price_view"""
+
+RAIN_VS_YIELD = _with(*_ALL, _VIEWS) + """
+SELECT s.municipality_id, s.municipality, s.season AS year, s.season_rain_mm, f.yield_kg_ha
+FROM season_weather_view s JOIN fact_production f ON f.municipality_id = s.municipality_id
+     AND f.year = s.season AND f.crop_id = 40124"""
+
+# Mean of 6-place prices over years, half-up to cents, on scaled integers.
+PRICE_SEASONALITY = _with(*_ALL, _VIEWS) + """
+SELECT crop_id, crop, month,
+       CAST(CAST((2 * sum(price_micro) + count(*) * 10000) // (2 * count(*) * 10000) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(18,2)) AS mean_price_per_bag
+FROM monthly_price_view GROUP BY ALL"""
+
+YIELD_TREND = _with(*_ALL) + """
+SELECT year, crop, avg(CAST(yield_kg_ha AS DOUBLE)) AS yield_kg_ha
+FROM production_view WHERE yield_kg_ha IS NOT NULL GROUP BY ALL"""
+
+LATEST_YEAR_PRODUCTION = _with(*_ALL) + """
+SELECT * FROM production_view WHERE year = (SELECT max(year) FROM production_view)"""
+
+TOP_PRODUCERS = _with(*_ALL) + """
+SELECT municipality, CAST(sum(produced_t) AS DECIMAL(28,6)) AS produced_t
+FROM production_view
+WHERE year = (SELECT max(year) FROM production_view)
+  AND crop = (SELECT crop FROM dim_crop WHERE crop_id = 40124) AND produced_t IS NOT NULL
+GROUP BY municipality ORDER BY produced_t DESC, municipality LIMIT 10"""
+
+# produced x 1000 / area, half-up to 2 places, on 6-place scaled integers.
+STATE_YIELD = _with(*_ALL) + """
+, agg AS (
+    SELECT crop_id, year, count(*) AS municipalities,
+           CAST(sum(harvested_ha) AS DECIMAL(28,6)) AS area_ha, CAST(sum(produced_t) AS DECIMAL(28,6)) AS produced_t
+    FROM fact_production WHERE harvested_ha IS NOT NULL AND produced_t IS NOT NULL GROUP BY ALL
+)
+SELECT crop_id, year, municipalities, area_ha, produced_t,
+       CASE WHEN area_ha <> 0 THEN CAST(CAST(
+           (2 * CAST(produced_t * 1000000 AS HUGEINT) * 100000 + CAST(area_ha * 1000000 AS HUGEINT))
+           // (2 * CAST(area_ha * 1000000 AS HUGEINT)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END AS yield_kg_ha
+FROM agg"""
+
+MEASURE_CODE_CENSUS = _with(PRODUCTION_ATTEMPTS) + """
+SELECT year, coalesce(value_text, 'null') AS code, count(*) AS elements
+FROM prod_rows WHERE is_current AND value IS NULL GROUP BY ALL"""
+
+NAME_VARIANTS = _with(PRODUCTION_ATTEMPTS) + r"""
+SELECT municipality_id, count(DISTINCT municipality) AS spellings,
+       count(DISTINCT regexp_replace(municipality, '\s*-\s*RS$', '')) AS cleaned_names,
+       CASE WHEN count(DISTINCT regexp_replace(municipality, '\s*-\s*RS$', '')) = 1
+            THEN max(regexp_replace(municipality, '\s*-\s*RS$', '')) END AS cleaned_name
+FROM prod_rows WHERE is_current AND municipality_id IS NOT NULL
+GROUP BY municipality_id HAVING count(DISTINCT municipality) > 1"""
+
+BY_QUERY.update({
+    "season_weather_view": SEASON_WEATHER_VIEW,
+    "monthly_price_view": MONTHLY_PRICE_VIEW,
+    "rain_vs_yield": RAIN_VS_YIELD,
+    "price_seasonality": PRICE_SEASONALITY,
+    "yield_trend": YIELD_TREND,
+    "latest_year_production": LATEST_YEAR_PRODUCTION,
+    "top_producers": TOP_PRODUCERS,
+    "state_yield": STATE_YIELD,
+    "measure_code_census": MEASURE_CODE_CENSUS,
+    "name_variants": NAME_VARIANTS,
+})
