@@ -403,3 +403,33 @@ BY_QUERY.update({
     "measure_code_census": MEASURE_CODE_CENSUS,
     "name_variants": NAME_VARIANTS,
 })
+
+
+_REPORT = r"""
+report AS (
+    SELECT 'production' AS feed, a.body_id, concat(a.requested_year, '/', a.batch_id) AS slice,
+           CASE WHEN a.reason IS NULL THEN 'loaded' ELSE 'failed' END AS outcome,
+           CASE WHEN a.reason IS NULL THEN coalesce(n.rows, 0) ELSE 0 END AS rows_loaded,
+           a.http_status, a.reason
+    FROM prod_att a LEFT JOIN (SELECT body_id, count(*) AS rows FROM prod_el GROUP BY body_id) n USING (body_id)
+    UNION ALL
+    SELECT 'weather', body_id, CAST(municipality_id AS VARCHAR),
+           CASE WHEN reason IS NULL THEN 'loaded' ELSE 'failed' END,
+           CASE WHEN reason IS NULL THEN coalesce(len(d.time), 0) ELSE 0 END, http_status, reason
+    FROM w_att
+    UNION ALL
+    SELECT 'prices', a.body_id, a.series_id, CASE WHEN a.reason IS NULL THEN 'loaded' ELSE 'failed' END,
+           CASE WHEN a.reason IS NULL THEN coalesce(n.rows, 0) ELSE 0 END, a.http_status, a.reason
+    FROM p_att a LEFT JOIN (SELECT body_id, count(*) AS rows FROM p_rows GROUP BY body_id) n USING (body_id)
+)"""
+
+REFRESH_REPORT = _with(PRODUCTION_ATTEMPTS, WEATHER_ATTEMPTS, PRICE_ATTEMPTS, _REPORT) + """
+SELECT feed, body_id, slice, outcome, CAST(rows_loaded AS BIGINT) AS rows_loaded FROM report"""
+
+QUARANTINE = _with(PRODUCTION_ATTEMPTS, WEATHER_ATTEMPTS, PRICE_ATTEMPTS, _REPORT) + """
+SELECT feed, body_id, http_status, reason FROM report WHERE reason IS NOT NULL"""
+
+BY_QUERY.update({
+    "refresh_warehouse": REFRESH_REPORT,
+    "quarantine_failed_attempts": QUARANTINE,
+})
