@@ -433,3 +433,137 @@ BY_QUERY.update({
     "refresh_warehouse": REFRESH_REPORT,
     "quarantine_failed_attempts": QUARANTINE,
 })
+
+
+_REVENUE = r"""
+priced AS (
+    SELECT v.municipality_id, v.municipality, v.year, v.crop, v.crop_id, v.yield_kg_ha,
+           p._scaled AS price_micro, p.kg_per_bag, CAST(v.yield_kg_ha * 1000000 AS HUGEINT) AS yield_micro
+    FROM production_view v
+    JOIN crop_codes c ON c.crop_id = v.crop_id AND c.harvest_month IS NOT NULL
+    JOIN fact_monthly_price p ON p.crop_id = v.crop_id AND p.year = v.year AND p.month = c.harvest_month
+    WHERE v.yield_kg_ha IS NOT NULL
+),
+revenue AS (
+    SELECT *, (2 * yield_micro * price_micro + kg_per_bag * CAST(10000000000 AS HUGEINT))
+              // (2 * kg_per_bag * CAST(10000000000 AS HUGEINT)) AS revenue_cents
+    FROM priced
+)"""
+
+CHECK_CONSTRAINTS = _with(PRODUCTION_ATTEMPTS) + r"""
+, raw AS (SELECT * FROM prod_rows WHERE is_current)
+SELECT 'municipality_names' AS rule, municipality_id AS code,
+       count(DISTINCT regexp_replace(municipality, '\s*-\s*RS$', '')) AS names, count(*) AS rows
+FROM raw WHERE municipality_id IS NOT NULL GROUP BY municipality_id
+HAVING count(DISTINCT regexp_replace(municipality, '\s*-\s*RS$', '')) > 1
+UNION ALL
+SELECT 'crop_names', crop_id, count(DISTINCT crop), count(*)
+FROM raw WHERE crop_id IS NOT NULL GROUP BY crop_id HAVING count(DISTINCT crop) > 1
+UNION ALL
+SELECT 'null_key', CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), count(*)
+FROM raw WHERE municipality_id IS NULL OR year IS NULL OR crop_id IS NULL HAVING count(*) > 0"""
+
+CHECK_FOREIGN_KEYS = _with(PRODUCTION_ATTEMPTS, WEATHER_ATTEMPTS, PRICE_ATTEMPTS) + """
+SELECT 'season_weather' AS fact, municipality_id AS code, count(*) AS rows
+FROM w_rows WHERE is_current AND (month(date) >= 10 OR month(date) <= 3)
+  AND municipality_id NOT IN (SELECT municipality_id FROM prod_rows WHERE is_current AND municipality_id IS NOT NULL)
+GROUP BY municipality_id
+UNION ALL
+SELECT 'monthly_price', crop_id, count(*)
+FROM p_rows WHERE is_current AND price IS NOT NULL
+  AND crop_id NOT IN (SELECT crop_id FROM prod_rows WHERE is_current AND crop_id IS NOT NULL)
+GROUP BY crop_id"""
+
+CROP_AREA_SHARE = _with(*_ALL) + """
+SELECT municipality_id, year, crop_id, CAST(harvested_ha AS DOUBLE) AS harvested_ha,
+       CASE WHEN sum(harvested_ha) OVER (PARTITION BY municipality_id, year) <> 0
+            THEN CAST(harvested_ha AS DOUBLE) / CAST(sum(harvested_ha) OVER (PARTITION BY municipality_id, year) AS DOUBLE)
+       END AS share
+FROM fact_production WHERE harvested_ha IS NOT NULL"""
+
+PRICE_VOLATILITY = _with(*_ALL) + """
+SELECT crop_id, year, count(*) AS months, avg(_scaled / 1000000.0) AS mean_price,
+       CASE WHEN count(*) >= 2 AND avg(_scaled / 1000000.0) <> 0
+            THEN stddev_samp(_scaled / 1000000.0) / avg(_scaled / 1000000.0) END AS cv
+FROM fact_monthly_price GROUP BY ALL"""
+
+DROUGHT_YIELD_LOSS = _with(*_ALL) + """
+, g AS (
+    SELECT municipality_id, crop_id,
+           max(CAST(yield_kg_ha AS DOUBLE)) FILTER (WHERE year = 2022) AS yield_y,
+           avg(CAST(yield_kg_ha AS DOUBLE)) FILTER (WHERE year <> 2022) AS baseline,
+           count(*) FILTER (WHERE year <> 2022) AS other_years
+    FROM fact_production WHERE yield_kg_ha IS NOT NULL GROUP BY ALL
+)
+SELECT municipality_id, crop_id, yield_y, baseline,
+       CASE WHEN baseline <> 0 THEN 100.0 * (1.0 - yield_y / baseline) END AS loss_pct, other_years
+FROM g WHERE yield_y IS NOT NULL AND other_years >= 1"""
+
+YIELD_ANOMALY = _with(*_ALL) + """
+, r AS (SELECT municipality_id, crop_id, year, CAST(yield_kg_ha AS DOUBLE) AS y FROM fact_production
+        WHERE yield_kg_ha IS NOT NULL),
+s AS (SELECT municipality_id, crop_id, count(*) AS n, avg(y) AS mean_yield, stddev_samp(y) AS sd
+      FROM r GROUP BY ALL)
+SELECT r.municipality_id, r.crop_id, r.year, r.y AS yield_kg_ha, s.n, s.mean_yield,
+       CASE WHEN s.n >= 3 THEN s.sd END AS sd_yield,
+       CASE WHEN s.n >= 3 AND s.sd <> 0 THEN (r.y - s.mean_yield) / s.sd END AS z
+FROM r JOIN s USING (municipality_id, crop_id)"""
+
+PRICE_YEAR_OVER_YEAR = _with(*_ALL) + """
+SELECT c.crop_id, c.year, c.month, c._scaled / 1000000.0 AS price_per_bag, p._scaled / 1000000.0 AS prev_price,
+       CASE WHEN p._scaled <> 0 THEN (c._scaled / 1000000.0) / (p._scaled / 1000000.0) - 1.0 END AS change
+FROM fact_monthly_price c
+LEFT JOIN fact_monthly_price p ON p.crop_id = c.crop_id AND p.year = c.year - 1 AND p.month = c.month"""
+
+REVENUE_TREND = _with(*_ALL, _REVENUE) + """
+SELECT year, crop, CAST((2 * sum(revenue_cents) + count(*) * 100) // (2 * count(*) * 100) AS DECIMAL(18,0)) AS revenue_per_ha
+FROM revenue GROUP BY ALL"""
+
+REVENUE_RANK_BY_YEAR = _with(*_ALL, _REVENUE) + """
+SELECT year, crop_id, CAST(rank AS INTEGER) AS rank, municipality_id,
+       CAST(CAST(revenue_cents AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS revenue_per_ha
+FROM (SELECT *, row_number() OVER (PARTITION BY year, crop_id ORDER BY revenue_cents DESC, municipality_id) AS rank
+      FROM revenue)
+WHERE rank <= 10"""
+
+ROLLING_RAIN_30D = _with(WEATHER_ATTEMPTS) + """
+, days AS (SELECT municipality_id, date, sum(rain_mm) AS rain FROM w_rows WHERE is_current GROUP BY ALL)
+SELECT municipality_id, date,
+       CAST(sum(rain) OVER w AS DECIMAL(28,6)) AS rain_30d, CAST(count(*) OVER w AS INTEGER) AS days_30d
+FROM days
+WINDOW w AS (PARTITION BY municipality_id ORDER BY date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW)"""
+
+LOOKUP_PRODUCTION = _with(*_ALL) + """
+SELECT year, municipality, crop, CAST(harvested_ha AS DOUBLE) AS harvested_ha, CAST(produced_t AS DOUBLE) AS produced_t,
+       CAST(yield_kg_ha AS DOUBLE) AS yield_kg_ha
+FROM production_view ORDER BY year, municipality, municipality_id, crop LIMIT 500"""
+
+LOOKUP_SEASON_RAIN = _with(*_ALL, _VIEWS) + """
+SELECT municipality, season, CAST(season_rain_mm AS DOUBLE) AS season_rain_mm, CAST(season_et0_mm AS DOUBLE) AS season_et0_mm
+FROM season_weather_view WHERE season = 2022 ORDER BY municipality, municipality_id LIMIT 500"""
+
+LOOKUP_PRICES = _with(*_ALL, _VIEWS) + """
+SELECT crop, year, month, price_micro / 1000000.0 AS price_per_bag, kg_per_bag
+FROM monthly_price_view WHERE year BETWEEN 2012 AND 2024 ORDER BY year, month, crop_id LIMIT 500"""
+
+LOOKUP_REVENUE = _with(*_ALL, _REVENUE) + """
+SELECT municipality, year, crop, CAST(yield_kg_ha AS DOUBLE) AS yield_kg_ha, price_micro / 1000000.0 AS harvest_price_per_bag,
+       revenue_cents / 100.0 AS revenue_per_ha
+FROM revenue WHERE year = 2022 ORDER BY municipality, municipality_id, crop_id LIMIT 500"""
+
+BY_QUERY.update({
+    "check_constraints": CHECK_CONSTRAINTS,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "crop_area_share": CROP_AREA_SHARE,
+    "price_volatility": PRICE_VOLATILITY,
+    "drought_yield_loss": DROUGHT_YIELD_LOSS,
+    "yield_anomaly": YIELD_ANOMALY,
+    "price_year_over_year": PRICE_YEAR_OVER_YEAR,
+    "revenue_trend": REVENUE_TREND,
+    "revenue_rank_by_year": REVENUE_RANK_BY_YEAR,
+    "rolling_rain_30d": ROLLING_RAIN_30D,
+    "lookup_production": LOOKUP_PRODUCTION,
+    "lookup_season_rain": LOOKUP_SEASON_RAIN,
+    "lookup_prices": LOOKUP_PRICES,
+    "lookup_revenue": LOOKUP_REVENUE,
+})
