@@ -567,3 +567,83 @@ BY_QUERY.update({
     "lookup_prices": LOOKUP_PRICES,
     "lookup_revenue": LOOKUP_REVENUE,
 })
+
+
+DRY_SPELLS = _with(WEATHER_ATTEMPTS) + """
+, days AS (
+    SELECT municipality_id, CAST(CASE WHEN month(date) >= 10 THEN year(date) + 1 ELSE year(date) END AS INTEGER) AS season,
+           date, count(*) AS n, count(rain_mm) AS known, sum(rain_mm) AS rain
+    FROM w_rows WHERE is_current AND (month(date) >= 10 OR month(date) <= 3) GROUP BY ALL
+), runs AS (
+    SELECT municipality_id, season, date,
+           date - CAST(row_number() OVER (PARTITION BY municipality_id, season ORDER BY date) AS INTEGER) AS grp
+    FROM days WHERE n = known AND rain < 1.0
+), spells AS (
+    SELECT municipality_id, season, count(*) AS len, min(date) AS start FROM runs GROUP BY municipality_id, season, grp
+), best AS (
+    SELECT municipality_id, season, len, start,
+           row_number() OVER (PARTITION BY municipality_id, season ORDER BY len DESC, start) AS r
+    FROM spells
+)
+SELECT d.municipality_id, d.season, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_dry_days, b.start AS spell_start
+FROM (SELECT DISTINCT municipality_id, season FROM days) d
+LEFT JOIN best b ON b.municipality_id = d.municipality_id AND b.season = d.season AND b.r = 1"""
+
+SEASON_RAIN_ANOMALY = _with(*_ALL) + """
+, s AS (
+    SELECT municipality_id, CAST(CASE WHEN month(date) >= 10 THEN year(date) + 1 ELSE year(date) END AS INTEGER) AS season,
+           count(DISTINCT date) AS present
+    FROM w_rows WHERE is_current AND (month(date) >= 10 OR month(date) <= 3) GROUP BY ALL
+), complete AS (
+    SELECT f.municipality_id, f.season, CAST(f.season_rain_mm AS DOUBLE) AS rain
+    FROM fact_season_weather f JOIN s USING (municipality_id, season)
+    WHERE s.present = make_date(f.season, 3, 31) - make_date(f.season - 1, 10, 1) + 1 AND f.season_rain_mm IS NOT NULL
+), m AS (SELECT municipality_id, avg(rain) AS mean_rain_mm FROM complete GROUP BY ALL)
+SELECT c.municipality_id, c.season, c.rain AS season_rain_mm, m.mean_rain_mm, c.rain - m.mean_rain_mm AS anomaly_mm,
+       CASE WHEN m.mean_rain_mm <> 0 THEN c.rain / m.mean_rain_mm END AS ratio
+FROM complete c JOIN m USING (municipality_id)"""
+
+RAIN_YIELD_CORRELATION = _with(*_ALL, _VIEWS) + """
+, pairs AS (
+    SELECT s.municipality_id, CAST(s.season_rain_mm AS DOUBLE) AS x, CAST(f.yield_kg_ha AS DOUBLE) AS y
+    FROM season_weather_view s JOIN fact_production f ON f.municipality_id = s.municipality_id
+         AND f.year = s.season AND f.crop_id = 40124
+    WHERE s.season_rain_mm IS NOT NULL AND f.yield_kg_ha IS NOT NULL
+)
+SELECT municipality_id, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 3 AND var_samp(x) > 0 AND var_samp(y) > 0
+            THEN covar_samp(x, y) / sqrt(var_samp(x) * var_samp(y)) END AS r
+FROM pairs GROUP BY ALL"""
+
+RAIN_YIELD_REGRESSION = _with(*_ALL) + """
+, pairs AS (
+    SELECT f.crop_id, CAST(w.season_rain_mm AS DOUBLE) AS x, CAST(f.yield_kg_ha AS DOUBLE) AS y
+    FROM fact_production f JOIN fact_season_weather w ON w.municipality_id = f.municipality_id AND w.season = f.year
+    WHERE f.yield_kg_ha IS NOT NULL AND w.season_rain_mm IS NOT NULL
+), s AS (
+    SELECT crop_id, count(*) AS n, var_samp(x) AS vx, var_samp(y) AS vy, covar_samp(x, y) AS cxy, avg(x) AS mx, avg(y) AS my
+    FROM pairs GROUP BY ALL
+)
+SELECT crop_id, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM s"""
+
+HEAVY_HITTER_CLIENTS = r"""
+WITH rows AS (
+    SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day,
+           coalesce(nullif(regexp_replace(split_part(forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), ''),
+                    nullif(regexp_replace(peer, '^\s+|\s+$', '', 'g'), ''), 'unknown') AS client
+    FROM edge_requests
+), per AS (SELECT day, client, count(*) AS requests FROM rows GROUP BY ALL),
+tot AS (SELECT day, sum(requests) AS total FROM per GROUP BY ALL)
+SELECT day, client, requests FROM per JOIN tot USING (day) WHERE requests >= 0.01 * total"""
+
+BY_QUERY.update({
+    "dry_spells": DRY_SPELLS,
+    "season_rain_anomaly": SEASON_RAIN_ANOMALY,
+    "rain_yield_correlation": RAIN_YIELD_CORRELATION,
+    "rain_yield_regression": RAIN_YIELD_REGRESSION,
+    "heavy_hitter_clients_approx": HEAVY_HITTER_CLIENTS,
+})
