@@ -647,3 +647,67 @@ BY_QUERY.update({
     "rain_yield_regression": RAIN_YIELD_REGRESSION,
     "heavy_hitter_clients_approx": HEAVY_HITTER_CLIENTS,
 })
+
+
+# Sliding quota by recursion: each step takes a key's next event in (ts, event_id) order
+# and carries the timestamps of its admitted events that are still inside the window.
+_QUOTA_EVENTS = r"""
+ev AS (
+    SELECT DISTINCT ON (event_id) event_id, service, path, authorized,
+           coalesce(nullif(regexp_replace(split_part(forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), ''),
+                    nullif(regexp_replace(peer, '^\s+|\s+$', '', 'g'), ''), 'unknown') AS client,
+           epoch_us(ts) AS t, DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day
+    FROM edge_requests
+)"""
+
+
+def _walk(name: str, source: str, key: str, limit: int) -> str:
+    return f"""
+{name}_n AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY t, event_id) AS rn FROM {source}),
+{name}(k, rn, event_id, t, admitted, kept) AS (
+    SELECT {key}, rn, event_id, t, true, [t] FROM {name}_n WHERE rn = 1
+    UNION ALL
+    SELECT n.{key}, n.rn, n.event_id, n.t,
+           len(list_filter(w.kept, lambda x: x > n.t - 60000000)) < {limit},
+           CASE WHEN len(list_filter(w.kept, lambda x: x > n.t - 60000000)) < {limit}
+                THEN list_append(list_filter(w.kept, lambda x: x > n.t - 60000000), n.t)
+                ELSE list_filter(w.kept, lambda x: x > n.t - 60000000) END
+    FROM {name} w JOIN {name}_n n ON n.{key} = w.k AND n.rn = w.rn + 1
+)"""
+
+
+SLIDING_QUOTA = "WITH RECURSIVE " + ",".join([_QUOTA_EVENTS.strip(), _walk("by_client", "ev", "client", 30).strip()]) + """
+SELECT w.event_id, e.client, w.admitted FROM by_client w JOIN ev e USING (event_id)"""
+
+_TIERED = ",".join([
+    _QUOTA_EVENTS.strip(),
+    "counted AS (SELECT * FROM ev WHERE path IS DISTINCT FROM '/healthz')",
+    _walk("by_client", "counted", "client", 30).strip(),
+    """passed AS (SELECT e.*, '*' AS shared_key FROM counted e JOIN by_client w USING (event_id)
+                  WHERE w.admitted AND e.authorized IS TRUE)""",
+    _walk("shared", "passed", "shared_key", 120).strip(),
+    """decisions AS (
+    SELECT e.event_id, e.client, e.service, e.day,
+           CASE WHEN e.path = '/healthz' THEN 'exempt'
+                WHEN NOT c.admitted THEN 'client_limited'
+                WHEN e.authorized IS NOT TRUE THEN 'unauthorized'
+                WHEN s.admitted THEN 'admitted' ELSE 'shared_limited' END AS decision
+    FROM ev e LEFT JOIN by_client c USING (event_id) LEFT JOIN shared s USING (event_id)
+)"""])
+
+TIERED_QUOTA = "WITH RECURSIVE " + _TIERED + """
+SELECT event_id, client, service, decision FROM decisions"""
+
+REJECTED_CLIENTS_DAILY = "WITH RECURSIVE " + _TIERED + """
+SELECT day, client, count(*) AS requests,
+       count(*) FILTER (WHERE decision = 'client_limited') AS client_limited,
+       count(*) FILTER (WHERE decision = 'unauthorized') AS unauthorized,
+       count(*) FILTER (WHERE decision = 'shared_limited') AS shared_limited
+FROM decisions GROUP BY ALL
+HAVING count(*) FILTER (WHERE decision IN ('client_limited', 'unauthorized', 'shared_limited')) > 0"""
+
+BY_QUERY.update({
+    "sliding_quota": SLIDING_QUOTA,
+    "tiered_quota": TIERED_QUOTA,
+    "rejected_clients_daily": REJECTED_CLIENTS_DAILY,
+})
