@@ -711,3 +711,36 @@ BY_QUERY.update({
     "tiered_quota": TIERED_QUOTA,
     "rejected_clients_daily": REJECTED_CLIENTS_DAILY,
 })
+
+
+_ON_TIME = r"""
+stamped AS (
+    SELECT *, epoch_us(logged_at) - epoch_us(ts) > 600000000 AS late FROM (
+        SELECT DISTINCT ON (event_id) event_id, ts, logged_at, service,
+               coalesce(nullif(regexp_replace(split_part(forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), ''),
+                        nullif(regexp_replace(peer, '^\s+|\s+$', '', 'g'), ''), 'unknown') AS client,
+               epoch_us(ts) AS t
+        FROM edge_requests)
+),
+on_time AS (SELECT * FROM stamped WHERE NOT late)"""
+
+SLIDING_QUOTA_STREAM = "WITH RECURSIVE " + ",".join([_ON_TIME.strip(), _walk("by_client", "on_time", "client", 30).strip()]) + """
+SELECT w.event_id, e.client, CASE WHEN w.admitted THEN 'admitted' ELSE 'rejected' END AS decision
+FROM by_client w JOIN on_time e USING (event_id)
+UNION ALL
+SELECT event_id, client, 'late' FROM stamped WHERE late"""
+
+REQUESTS_PER_MINUTE = _with(_ON_TIME) + """
+SELECT make_timestamp((t // 60000000) * 60000000) AS window_start, service, count(*) AS requests
+FROM on_time GROUP BY ALL"""
+
+DEDUPE_REQUEST_LOG = """
+SELECT DISTINCT ON (event_id) event_id, ts, logged_at, method, path, forwarded_for, peer, authorized, service, tool,
+       arguments
+FROM edge_requests"""
+
+BY_QUERY.update({
+    "sliding_quota_stream": SLIDING_QUOTA_STREAM,
+    "requests_per_minute_stream": REQUESTS_PER_MINUTE,
+    "dedupe_request_log": DEDUPE_REQUEST_LOG,
+})
