@@ -744,3 +744,38 @@ BY_QUERY.update({
     "requests_per_minute_stream": REQUESTS_PER_MINUTE,
     "dedupe_request_log": DEDUPE_REQUEST_LOG,
 })
+
+
+_VECTORS = r"""
+idx AS (
+    SELECT vec_id, list_transform(embedding, lambda x: round(CAST(x AS DOUBLE), 6)) AS v FROM embeddings
+),
+scorable AS (
+    SELECT vec_id, v, len(v) AS w, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS nv FROM idx
+    WHERE v IS NOT NULL AND len(v) > 0 AND NOT list_bool_or(list_transform(v, lambda x: x IS NULL))
+)"""
+
+_DIST = """CASE WHEN e.v IS NOT NULL AND len(e.v) > 0 AND len(e.v) = q.w AND e.nv > 0 AND q.nv > 0
+                THEN 1.0 - list_sum(list_transform(list_zip(q.v, e.v), lambda p: p[1] * p[2])) / (q.nv * e.nv) END"""
+
+SEARCH_CATALOG = _with(_VECTORS) + f"""
+, q AS (SELECT v, w, nv FROM scorable JOIN embeddings USING (vec_id)
+        WHERE vec_id = (SELECT min(vec_id) FROM embeddings WHERE embedding IS NOT NULL)),
+e AS (SELECT i.vec_id, i.v, len(i.v) AS w, sqrt(list_sum(list_transform(i.v, lambda x: x * x))) AS nv FROM idx i)
+SELECT vec_id, round(1.0 - distance, 3) AS score FROM (
+    SELECT e.vec_id, {_DIST} AS distance FROM e, q)
+ORDER BY distance ASC NULLS LAST, vec_id LIMIT 5"""
+
+SEARCH_CATALOG_BATCH = _with(_VECTORS) + f"""
+, q AS (SELECT i.vec_id AS question_id, i.v, len(i.v) AS w, sqrt(list_sum(list_transform(i.v, lambda x: x * x))) AS nv
+        FROM idx i WHERE i.v IS NOT NULL),
+e AS (SELECT i.vec_id, i.v, len(i.v) AS w, sqrt(list_sum(list_transform(i.v, lambda x: x * x))) AS nv FROM idx i),
+d AS (SELECT q.question_id, e.vec_id, {_DIST} AS distance FROM q, e)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, vec_id, round(1.0 - distance, 3) AS score FROM (
+    SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance ASC NULLS LAST, vec_id) AS rank FROM d)
+WHERE rank <= 5"""
+
+BY_QUERY.update({
+    "search_catalog": SEARCH_CATALOG,
+    "search_catalog_batch": SEARCH_CATALOG_BATCH,
+})
