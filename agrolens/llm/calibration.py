@@ -33,7 +33,7 @@ class Calibration:
     @staticmethod
     def fit(measures: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> Calibration:
         """Fit by Newton steps. Without rows of both labels the curve is their overall rate."""
-        measures = np.asarray(measures, float).reshape(len(labels), -1)
+        measures = np.asarray(measures, float)
         width = measures.shape[1]
         rate = (labels.sum() + 0.5) / (len(labels) + 1)
         weights = np.r_[np.log(rate / (1 - rate)), np.zeros(width)]

@@ -25,7 +25,7 @@ from agrolens.session import ship_package
 #: Longest sequence of bytes that the models know, and how many sequences they keep: the most
 #: frequent ones of the whole labelled text. This bounds what the driver and each worker hold.
 SEQUENCE_BYTES = 7
-SEQUENCES = 400_000
+SEQUENCES = 200_000
 #: Documents a sequence must occur in, absolute discount, and share of rows kept for calibration.
 LEAST_DOCUMENTS = 3
 DISCOUNT = 0.75

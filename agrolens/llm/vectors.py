@@ -60,7 +60,9 @@ def block_pairs(stored: DataFrame, queries: DataFrame) -> DataFrame:
     numbers = stored.select("width", F.col("block").alias("with_block")).distinct()
     asked = queries.select("width", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
     dealt = asked.join(numbers, "width").withColumnRenamed("with_block", "block")
-    return stored.join(dealt, ["block", "width"])
+    # A pair takes long for its size. Without a number Spark would put many into one task.
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(tasks, "block", "width").join(dealt, ["block", "width"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], search) -> Iterator[pa.RecordBatch]:
