@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -109,7 +108,7 @@ def redact_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame
     """Replace the secrets in every text; all rows and other columns stay as they are."""
     ship_package(documents.sparkSession)
 
-    def clean(texts: Iterator[pa.Array] | pa.Array) -> pa.Array:
+    def clean(texts: pa.Array) -> pa.Array:
         return pa.array([redacted(text) for text in texts.to_pylist()], pa.string())
 
     return documents.withColumn(text_column, F.arrow_udf(clean, "string")(text_column))
