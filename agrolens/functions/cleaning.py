@@ -81,3 +81,10 @@ def client_of(forwarded_for: Column, peer: Column) -> Column:
 def half_up(value: Column, places: int) -> Column:
     """Round a decimal half-up to ``places`` (Spark's ``round`` is half-up on decimals)."""
     return F.round(value, places)
+
+
+def valid_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value. Reading it by a schema cannot tell: broken text
+    gives an empty record there, and text after a complete value is ignored. As the element of a
+    surrounding array, a value with further text behind it no longer parses."""
+    return F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}"))).isNotNull()

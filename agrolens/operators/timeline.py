@@ -74,8 +74,9 @@ def with_validity(attempts: DataFrame, slice_cols: list[str], ok_col: str = "ok"
     The window is partitioned by slice; a slice holds only its own fetch attempts.
     """
     order = load_order()
-    w = (Window.partitionBy(*slice_cols).orderBy("fetched_at", "body_id")
-         .rowsBetween(1, Window.unboundedFollowing))
+    # Latest first, so that the frame only grows and its minimum is carried from row to row.
+    w = (Window.partitionBy(*slice_cols).orderBy(F.desc("fetched_at"), F.desc("body_id"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     next_ok = F.min(F.when(F.col(ok_col), order)).over(w)
     return (attempts
             .withColumn("loaded_at", order)

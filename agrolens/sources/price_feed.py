@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.functions.cleaning import parse_measure
+from agrolens.functions.cleaning import parse_measure, valid_json
 from agrolens.functions.plan import checked_broadcast
 from agrolens.operators.timeline import spread_by_slice, with_validity
 from agrolens.schemas import PRICE_PAYLOAD
@@ -35,13 +35,12 @@ def attempts(bodies: DataFrame, series: DataFrame, first_year: int = DEFAULT_FIR
     parsed = F.from_json(F.col("body"), PRICE_PAYLOAD, {"mode": "PERMISSIVE"})
     known = checked_broadcast(series.select("series_id", "crop_id", "kg_per_bag"))
     staged = (spread_by_slice(bodies, SLICE).select("body_id", "series_id", "fetched_at", "http_status", "body",
-                            parsed.getField("value").alias("_v"), parsed.isNotNull().alias("_parsed"))
+                            parsed.getField("value").alias("_v"))
               .join(known, "series_id", "left")
               .withColumn("_known", F.col("crop_id").isNotNull() | F.col("kg_per_bag").isNotNull()))
-    valid = F.when(F.col("_parsed"), F.lit(True)).otherwise(F.try_parse_json(F.col("body")).isNotNull())
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(~valid, F.lit("invalid_json"))
+              .when(~valid_json(F.col("body")), F.lit("invalid_json"))
               .when(~F.col("_known"), F.lit("unknown_series")))
     kept = F.filter(F.coalesce(F.col("_v"), F.array().cast(PRICE_PAYLOAD["value"].dataType)),
                     lambda p: F.year(point_date(p["VALDATA"])) >= F.lit(first_year))
@@ -50,7 +49,7 @@ def attempts(bodies: DataFrame, series: DataFrame, first_year: int = DEFAULT_FIR
            .withColumn("ok", F.col("reason").isNull())
            .withColumn("points", F.when(F.col("ok"), kept))
            .withColumn("rows_loaded", F.when(F.col("ok"), F.size(kept)).otherwise(0).cast("bigint"))
-           .drop("_v", "_parsed", "_known"))
+           .drop("_v", "_known"))
     if not keep_body:
         out = out.drop("body")
     return with_validity(out, SLICE)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.functions.cleaning import is_bad_int, parse_measure, strict_int
+from agrolens.functions.cleaning import is_bad_int, parse_measure, strict_int, valid_json
 from agrolens.operators.timeline import spread_by_slice, with_validity
 from agrolens.schemas import PRODUCTION_PAYLOAD
 
@@ -23,12 +23,6 @@ QUANTITY = 214
 YIELD = 112
 
 
-def _valid_json(body: F.Column, parsed: F.Column) -> F.Column:
-    # from_json already succeeded for almost every body; the strict parse only runs for
-    # bodies it could not read as the payload shape (CASE evaluates lazily per row).
-    return F.when(parsed.isNotNull(), F.lit(True)).otherwise(F.try_parse_json(body).isNotNull())
-
-
 def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per fetch attempt with its outcome and parsed data elements.
 
@@ -46,7 +40,7 @@ def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
                         | is_bad_int(e["D3C"]) | is_bad_int(e["D4C"]))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(~_valid_json(F.col("body"), F.col("_arr")), F.lit("invalid_json"))
+              .when(~valid_json(F.col("body")), F.lit("invalid_json"))
               .when(bad_code, F.lit("bad_code")))
     out = (staged
            .withColumn("elements", elements)

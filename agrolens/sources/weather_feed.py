@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.functions.cleaning import parse_measure
+from agrolens.functions.cleaning import parse_measure, valid_json
 from agrolens.operators.timeline import spread_by_slice, with_validity
 from agrolens.schemas import WEATHER_PAYLOAD
 
@@ -31,14 +31,12 @@ def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     parsed = F.from_json(F.col("body"), WEATHER_PAYLOAD, {"mode": "PERMISSIVE"})
     staged = spread_by_slice(bodies, SLICE).select("body_id", "municipality_id", "start_date", "end_date", "fetched_at",
-                           "http_status", "body", parsed.getField("daily").alias("_d"),
-                           parsed.isNotNull().alias("_parsed"))
+                           "http_status", "body", parsed.getField("daily").alias("_d"))
     n = _len(F.col("_d.time"))
     short = (_len(F.col("_d.precipitation_sum")) < n) | (_len(F.col("_d.et0_fao_evapotranspiration")) < n)
-    valid = F.when(F.col("_parsed"), F.lit(True)).otherwise(F.try_parse_json(F.col("body")).isNotNull())
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(~valid, F.lit("invalid_json"))
+              .when(~valid_json(F.col("body")), F.lit("invalid_json"))
               .when(short, F.lit("short_array")))
     out = (staged
            .withColumn("reason", reason)
@@ -48,7 +46,7 @@ def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
                F.slice(F.coalesce(F.col("_d.precipitation_sum"), F.array().cast("array<string>")), 1, n).alias("rain"),
                F.slice(F.coalesce(F.col("_d.et0_fao_evapotranspiration"), F.array().cast("array<string>")), 1, n).alias("et0"))))
            .withColumn("rows_loaded", F.when(F.col("ok"), n).otherwise(0).cast("bigint"))
-           .drop("_d", "_parsed"))
+           .drop("_d"))
     if not keep_body:
         out = out.drop("body")
     return with_validity(out, SLICE)
