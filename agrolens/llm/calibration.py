@@ -19,7 +19,8 @@ def sample_of_labels(labels: DataFrame, rows: int, salt: str) -> DataFrame:
     so that a rerun chooses the same."""
     counts = labels.groupBy("label").agg(F.count("*").alias("n_label"))
     draw = F.pmod(F.xxhash64("id", F.lit(salt)), F.col("n_label"))
-    return labels.join(F.broadcast(counts), "label").where(draw < rows).drop("n_label")
+    # Bounded by ``rows`` for each label, so the sample can go to every task and no text is shuffled.
+    return F.broadcast(labels.join(F.broadcast(counts), "label").where(draw < rows).drop("n_label"))
 
 
 @dataclass(frozen=True)
