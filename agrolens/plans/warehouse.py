@@ -108,36 +108,32 @@ class Warehouse:
         """Write a new version of a table without publishing it; returns its folder."""
         return self._write(df, "tables", name)
 
-    def publish(self, staged: dict[str, str]) -> int:
-        """Publish already written table folders in one manifest step."""
-        previous = self.manifest()
-        tables = dict(previous["tables"] or {}) if previous else {}
-        tables.update(staged)
-        version = (previous["version"] if previous else 0) + 1
+    def _add_version(self, tables: dict[str, str], progress: dict[str, str], report: list[str]) -> int:
+        """Add the next manifest version: the current one with these entries on top."""
+        previous = self.manifest() or {"version": 0, "tables": {}, "progress": {}, "report": []}
+        version = previous["version"] + 1
         row = {"version": version, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-               "tables": tables, "progress": dict(previous["progress"] or {}) if previous else {},
-               "report": list(previous["report"] or []) if previous else []}
+               "tables": (previous["tables"] or {}) | tables, "progress": (previous["progress"] or {}) | progress,
+               "report": report}
         (self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.location}/_manifest/v{version:08d}"))
         return version
 
+    def _report_parts(self) -> list[str]:
+        m = self.manifest()
+        return list(m["report"] or []) if m else []
+
+    def publish(self, staged: dict[str, str]) -> int:
+        """Publish already written table folders in one manifest step."""
+        return self._add_version(staged, {}, self._report_parts())
+
     def commit(self, tables: dict[str, DataFrame], report: DataFrame,
                progress: dict[str, tuple[dt.datetime, int]]) -> int:
         """Write the changed tables and the report part, then publish them in one step."""
-        previous = self.manifest()
-        table_paths = dict(previous["tables"] or {}) if previous else {}
-        for name, df in tables.items():
-            table_paths[name] = self._write(df, "tables", name)
-        report_paths = list(previous["report"] or []) if previous else []
-        report_paths.append(self._write(report, "report", "attempts"))
-        merged = dict(previous["progress"] or {}) if previous else {}
-        merged.update({k: _encode_progress(*v) for k, v in progress.items()})
-        version = (previous["version"] if previous else 0) + 1
-        row = {"version": version, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-               "tables": table_paths, "progress": merged, "report": report_paths}
-        (self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.location}/_manifest/v{version:08d}"))
-        return version
+        staged = {name: self._write(df, "tables", name) for name, df in tables.items()}
+        part = self._write(report, "report", "attempts")
+        return self._add_version(staged, {k: _encode_progress(*v) for k, v in progress.items()},
+                                 self._report_parts() + [part])
 
     # -- refreshing ----------------------------------------------------------------
     def pending(self, bodies: DataFrame, feed: str) -> DataFrame:
@@ -149,6 +145,21 @@ class Warehouse:
                         F.lit(done[1]).cast("bigint").alias("body_id"))
         return bodies.where(load_order() > mark)
 
+    def overtaken(self, bodies: DataFrame, feed: str) -> DataFrame:
+        """Attempts of ``feed`` that were never applied although later ones are committed."""
+        known = self.report().where(F.col("feed") == feed).select("body_id")
+        return bodies.join(self.pending(bodies, feed).select("body_id").unionByName(known), "body_id", "left_anti")
+
+    def replay(self, inputs: Inputs, first_year: int = price_feed.DEFAULT_FIRST_YEAR) -> int:
+        """Apply the complete logs anew, in order, and publish the outcome in one step.
+
+        This is how attempts that arrive after later ones take their place in the history.
+        """
+        anew = Warehouse(self.spark, f"{self.location}/replays/{uuid.uuid4().hex}")
+        anew.refresh(inputs, first_year)
+        m = anew.manifest()
+        return self._add_version(m["tables"], m["progress"], m["report"])
+
     def apply(self, feed: str, bodies: DataFrame, series: DataFrame | None = None,
               first_year: int = price_feed.DEFAULT_FIRST_YEAR,
               load_time: dt.datetime | None = None) -> int | None:

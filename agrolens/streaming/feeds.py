@@ -5,6 +5,10 @@ so one ``foreachBatch`` writer applies each micro-batch to the warehouse: produc
 attempts first, then weather, then prices, each through the same exact, committed step
 as the batch refresh. The warehouse manifest records the last committed attempt of every
 feed, so a micro-batch replayed after a restart applies only what was not committed.
+
+Files may arrive in any order. All files that wait at the start of a micro-batch are applied
+together, in the order of their attempts. When an attempt arrives after a later one of its feed
+was committed, the logs are replayed from the start and the outcome replaces the tables.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from agrolens.plans.warehouse import Warehouse
 from agrolens.session import new_work_dir
 from agrolens.sources import price_feed
-from agrolens.sources.tables import read_table
+from agrolens.sources.tables import Inputs, read_table
 from agrolens.streaming.requests import read_stream
 
 COLUMNS = {
@@ -38,22 +42,30 @@ def _shaped(df: DataFrame, feed: str) -> DataFrame:
 
 
 def stream_feed_loads(spark: SparkSession, root: str, location: str | None = None,
-                      first_year: int = price_feed.DEFAULT_FIRST_YEAR) -> DataFrame:
-    """Apply the fetch logs as they arrive and return the report of every attempt."""
+                      first_year: int = price_feed.DEFAULT_FIRST_YEAR,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Apply the fetch logs as they arrive and return the report of every attempt.
+
+    ``files_per_batch`` bounds the files of each log in one micro-batch. Leave it unset unless
+    production files are known to arrive before the weather and price files that need them.
+    """
     location = location or new_work_dir(spark, "feed-stream")
     warehouse = Warehouse(spark, f"{location}/warehouse")
     series = read_table(spark, root, "price_series")
     arrivals = None
     for feed in TABLE:
-        shaped = _shaped(read_stream(spark, root, TABLE[feed]), feed)
+        shaped = _shaped(read_stream(spark, root, TABLE[feed], files_per_batch), feed)
         arrivals = shaped if arrivals is None else arrivals.unionByName(shaped)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for feed in TABLE:
-                part = warehouse.pending(batch.where(F.col("feed") == feed).select(*COLUMNS[feed]), feed)
-                warehouse.apply(feed, part, series if feed == "prices" else None, first_year)
+            arrived = {feed: batch.where(F.col("feed") == feed).select(*COLUMNS[feed]) for feed in TABLE}
+            if any(not warehouse.overtaken(bodies, feed).isEmpty() for feed, bodies in arrived.items()):
+                warehouse.replay(Inputs(spark, root), first_year)
+                return
+            for feed, bodies in arrived.items():
+                warehouse.apply(feed, warehouse.pending(bodies, feed), series if feed == "prices" else None, first_year)
         finally:
             batch.unpersist()
 

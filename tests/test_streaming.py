@@ -71,6 +71,49 @@ def test_minute_counts_and_dedupe(spark, tmp_path):
     assert deduped.count() == df["event_id"].nunique() == deduped.select("event_id").distinct().count()
 
 
+def interleave(table, source, parts):
+    """Deal a table's rows to files that each span its whole time, so none follows another."""
+    df = pd.read_parquet(source)
+    table.mkdir()
+    for i in range(parts):
+        path = table / f"part-{i}.parquet"
+        df.iloc[i::parts].to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return df
+
+
+def test_request_streams_keep_every_event_of_interleaved_files(spark, tmp_path):
+    df = interleave(tmp_path / "edge_requests.parquet", f"{ROOT}/edge_requests.parquet", 3)
+    deduped = rs.dedupe_request_log(spark, str(tmp_path), location=str(tmp_path / "dd"))
+    assert sorted(r.event_id for r in deduped.select("event_id").collect()) == sorted(set(df["event_id"]))
+    again = rs.dedupe_request_log(spark, str(tmp_path), location=str(tmp_path / "dd"))
+    assert again.count() == df["event_id"].nunique()
+    counts = rs.requests_per_minute_stream(spark, str(tmp_path), location=str(tmp_path / "rpm")).collect()
+    d = df.drop_duplicates("event_id")
+    on_time = (d["logged_at"] - d["ts"]) <= pd.Timedelta(minutes=10)
+    assert sum(r.requests for r in counts) == on_time.sum()
+    assert len({(r.window_start, r.service) for r in counts}) == len(counts)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_feed_stream_applies_attempts_that_arrive_after_later_ones(spark, tmp_path, files_per_batch):
+    from agrolens.plans import mart_jobs
+    from agrolens.plans.warehouse import Warehouse
+    from agrolens.streaming import feeds
+
+    for name in ("price_series", "crop_codes"):
+        pd.read_parquet(f"{ROOT}/{name}.parquet").to_parquet(tmp_path / f"{name}.parquet")
+    for name in feeds.TABLE.values():
+        interleave(tmp_path / f"{name}.parquet", f"{ROOT}/{name}.parquet", 3)
+    streamed = feeds.stream_feed_loads(spark, str(tmp_path), location=str(tmp_path / "s"),
+                                       files_per_batch=files_per_batch)
+    batch = mart_jobs.refresh_warehouse(spark, ROOT, location=str(tmp_path / "b"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    a, b = Warehouse(spark, str(tmp_path / "s" / "warehouse")), Warehouse(spark, str(tmp_path / "b"))
+    for name in ("fact_production", "fact_season_weather", "fact_monthly_price"):
+        assert sorted(map(tuple, a.table(name).collect())) == sorted(map(tuple, b.table(name).collect()))
+
+
 @pytest.mark.skipif(not os.path.isdir(ROOT), reason="needs the sf0.001 tables")
 def test_feed_stream_matches_batch_refresh(spark, tmp_path):
     from agrolens.plans import mart_jobs
