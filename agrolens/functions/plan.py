@@ -1,22 +1,8 @@
-"""Plan helpers: size-checked broadcasts and lineage cuts."""
+"""Plan helpers: lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise leave the join strategy to
-    Spark (sort-merge join, or a broadcast chosen by adaptive execution at run time).
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on large inputs.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -46,16 +46,20 @@ def embed_column(texts: Column, factory: Callable = encoders.HashingEncoder) ->
     return embed(texts)
 
 
+def embedding(texts: Column, factory: Callable = encoders.HashingEncoder) -> Column:
+    """Embeddings as the index stores them, with components rounded half-up to 6 places."""
+    return quantize(embed_column(texts, factory)).cast("array<float>")
+
+
 def build_index(entries: DataFrame, factory: Callable = encoders.HashingEncoder) -> DataFrame:
     """(id, object, description, embedding) for every object's latest non-blank entry.
 
     The id is a 64-bit hash of the object name, so it is stable across rebuilds.
-    Components are rounded half-up to 6 places.
     """
     latest = latest_entries(entries)
     return latest.select(
         F.xxhash64("object").alias("id"), "object", "description",
-        quantize(embed_column(F.col("description"), factory)).cast("array<float>").alias("embedding"))
+        embedding(F.col("description"), factory).alias("embedding"))
 
 
 def wrong_width(index: DataFrame, width: int) -> DataFrame:

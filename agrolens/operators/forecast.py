@@ -57,7 +57,8 @@ def yield_forecast(fact_production: DataFrame, fact_season: DataFrame, year: int
     Model: the municipality-and-crop mean plus per-crop slopes on the season's rain and
     on the year, both fitted within municipality-and-crop groups. Per crop, the model is
     kept only if it beats the group mean on the last ``validation_years`` before
-    ``year``; otherwise the group mean (or the crop mean) is predicted.
+    ``year``; otherwise the group mean (or the crop mean) is predicted. A crop without
+    earlier yields gets the mean of all earlier yields, or 0 if there are none.
     """
     pairs = _training_pairs(fact_production, fact_season)
     cut = year - validation_years
@@ -70,8 +71,9 @@ def yield_forecast(fact_production: DataFrame, fact_season: DataFrame, year: int
     p, c, s = _fit(pairs.where(F.col("year") < year))
     out = _predict(pairs.where(F.col("year") >= year), p, c, s).join(choice, "crop_id", "left")
     prediction = F.when(F.coalesce(F.col("use_model"), F.lit(False)), F.col("model")).otherwise(F.col("baseline"))
-    return (out.where(prediction.isNotNull() & ~F.isnan(prediction))
-            .select("municipality_id", "crop_id", "year", prediction.alias("prediction")))
+    overall = F.lit(pairs.where(F.col("year") < year).agg(F.avg("y")).first()[0] or 0.0)
+    return out.select("municipality_id", "crop_id", "year",
+                      F.nanvl(F.coalesce(prediction, overall), overall).alias("prediction"))
 
 
 def price_forecast(fact_price: DataFrame, horizon: int = 6) -> DataFrame:

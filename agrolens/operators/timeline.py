@@ -52,18 +52,16 @@ def is_current(valid_until: str | Column = "valid_until") -> Column:
     return col.getField("body_id") == F.lit(END_ID)
 
 
-def spread_by_slice(bodies: DataFrame, slice_cols: list[str]) -> DataFrame:
+def spread_evenly(bodies: DataFrame) -> DataFrame:
     """Spread fetch attempts evenly over tasks before their bodies are parsed.
 
-    A log often arrives as a few large files, which would parse in a handful of tasks.
-    Round-robin partitioning spreads the parsing whatever the slices look like (a slice
-    with a third of all attempts still parses in parallel); the replay window then
-    shuffles the parsed attempts by ``slice_cols`` once, and that exchange is reused by
-    every table derived from them. The partition count is fixed, so adaptive execution
-    does not merge the partitions back into one task.
+    A log often arrives as a few large files, which would parse in a handful of tasks, and a
+    slice may hold a third of all attempts. The number of tasks is the session's number of
+    shuffle partitions, which is set for the size of the data, or the number of cores if larger.
     """
-    n = max(int(bodies.sparkSession.sparkContext.defaultParallelism), 1)
-    return bodies.repartition(n)
+    spark = bodies.sparkSession
+    return bodies.repartition(max(spark.sparkContext.defaultParallelism,
+                                  int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def with_validity(attempts: DataFrame, slice_cols: list[str], ok_col: str = "ok") -> DataFrame:

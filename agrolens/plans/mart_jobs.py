@@ -64,7 +64,9 @@ def refresh_warehouse(spark: SparkSession, root: str, location: str | None = Non
     """Replay all three fetch logs (production, weather, prices) and return one report row
     per attempt: feed, body_id, slice, outcome, rows_loaded."""
     wh = _warehouse(spark, location, "warehouse")
-    return wh.refresh(Inputs(spark, root), attempts_per_commit=attempts_per_commit).select(*REPORT_COLUMNS)
+    inputs = Inputs(spark, root)
+    return wh.refresh(inputs, attempts_per_commit=attempts_per_commit,
+                      reference={"crop_codes": inputs.crop_codes}).select(*REPORT_COLUMNS)
 
 
 def refresh_warehouse_resume(spark: SparkSession, root: str, location: str | None = None,
@@ -94,7 +96,7 @@ def incremental_refresh_production(spark: SparkSession, root: str, since: dt.dat
     if since is None:
         since = (bodies.where(F.col("http_status") == 200).agg(F.max("fetched_at")).first()[0])
     wh = _warehouse(spark, location, "warehouse-incremental")
-    wh.apply("production", bodies.where(F.col("fetched_at") < F.lit(since)))
+    wh.apply("production", wh.pending(bodies.where(F.col("fetched_at") < F.lit(since)), "production"))
     wh = Warehouse(spark, wh.location)
     wh.apply("production", wh.pending(bodies.where(F.col("fetched_at") >= F.lit(since)), "production"))
     return wh.table("fact_production").select("municipality_id", "year", "crop_id",

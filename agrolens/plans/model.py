@@ -3,7 +3,8 @@
 :class:`Mart` gives the raw tables, dimensions and facts that a full refresh publishes,
 without writing anything, so reports and views can be planned (and optimised by
 Catalyst) end to end. Jobs that must persist their results use
-:class:`agrolens.plans.warehouse.Warehouse`, which is built on the same functions.
+:class:`agrolens.plans.warehouse.Warehouse`, which is built on the same functions, and
+:class:`PublishedMart` reads what such a job published.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agrolens.operators import mart
 from agrolens.operators.timeline import is_current
+from agrolens.plans.warehouse import Warehouse
 from agrolens.sources import price_feed, production_feed, weather_feed
 from agrolens.sources.tables import Inputs
 
@@ -102,14 +103,21 @@ class Mart:
     def crop_codes(self) -> DataFrame:
         return self.inputs.crop_codes
 
-    def require_valid(self) -> None:
-        """Fail like the refresh would: names must not conflict, weather municipalities
-        and priced crops must have dimension rows."""
-        mart.require_no_rows(mart.name_conflicts(self.production_rows),
-                             "two names for one code in raw production")
-        weather_codes = self.weather_attempts.where("ok").select("municipality_id").distinct()
-        mart.require_no_rows(weather_codes.join(self.dim_municipality, "municipality_id", "left_anti"),
-                             "weather load for a municipality without a dimension row")
-        priced = self.price_rows.where(F.col("price").isNotNull()).select("crop_id").distinct()
-        mart.require_no_rows(priced.join(self.dim_crop, "crop_id", "left_anti"),
-                             "price load for a crop without a dimension row")
+
+class PublishedMart:
+    """The tables that the last refresh published at ``location``, under the same names as in
+    :class:`Mart`. The fetch logs are not read."""
+
+    TABLES = ("raw_production", "raw_weather", "raw_prices", "dim_municipality", "dim_crop", "fact_production",
+              "fact_season_weather", "fact_monthly_price", "crop_codes", "catalog_index")
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.paths = (Warehouse(spark, location).manifest() or {}).get("tables") or {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            raise AttributeError(name)
+        if name not in self.paths:
+            raise KeyError(f"table {name} has not been published")
+        return self.spark.read.parquet(self.paths[name])

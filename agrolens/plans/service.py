@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.plan import cut_lineage
 from agrolens.operators import logged_calls, lookups, quota, request_log
-from agrolens.plans.dashboards import Dashboards
+from agrolens.plans.dashboards import Dashboards, open_mart
 from agrolens.plans.model import Mart
 from agrolens.sources.tables import read_table
 
@@ -16,24 +16,24 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "edge_requests")
 
 
-# typed lookups; empty text matches every name
+# typed lookups over the mart published at ``location``, else over the logs; empty text matches every name
 def lookup_production(spark: SparkSession, root: str, municipality: str = "", crop: str = "",
-                      year: int | None = None) -> DataFrame:
-    return lookups.lookup_production(Dashboards(Mart(spark, root)).production_view(), municipality, crop, year)
+                      year: int | None = None, location: str | None = None) -> DataFrame:
+    return lookups.lookup_production(Dashboards(open_mart(spark, root, location)).production_view(), municipality, crop, year)
 
 
-def lookup_season_rain(spark: SparkSession, root: str, municipality: str = "", season: int = 2022) -> DataFrame:
-    return lookups.lookup_season_rain(Dashboards(Mart(spark, root)).season_weather_view(), municipality, season)
+def lookup_season_rain(spark: SparkSession, root: str, municipality: str = "", season: int = 2022, location: str | None = None) -> DataFrame:
+    return lookups.lookup_season_rain(Dashboards(open_mart(spark, root, location)).season_weather_view(), municipality, season)
 
 
 def lookup_prices(spark: SparkSession, root: str, crop: str = "", first_year: int = 2012,
-                  last_year: int = 2024) -> DataFrame:
-    return lookups.lookup_prices(Dashboards(Mart(spark, root)).monthly_price_view(), crop, first_year, last_year)
+                  last_year: int = 2024, location: str | None = None) -> DataFrame:
+    return lookups.lookup_prices(Dashboards(open_mart(spark, root, location)).monthly_price_view(), crop, first_year, last_year)
 
 
 def lookup_revenue(spark: SparkSession, root: str, municipality: str = "", crop: str = "",
-                   year: int = 2022) -> DataFrame:
-    return lookups.lookup_revenue(Dashboards(Mart(spark, root)).revenue_per_hectare(), municipality, crop, year)
+                   year: int = 2022, location: str | None = None) -> DataFrame:
+    return lookups.lookup_revenue(Dashboards(open_mart(spark, root, location)).revenue_per_hectare(), municipality, crop, year)
 
 
 # quotas

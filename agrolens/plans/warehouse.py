@@ -19,6 +19,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ def _decode_progress(text: str) -> tuple[dt.datetime, int]:
     return dt.datetime.fromisoformat(d["fetched_at"]), int(d["body_id"])
 
 
+@dataclass(frozen=True)
+class Staged:
+    """What applied attempts wrote and no manifest names yet: table folders, the last attempt
+    of each feed, and report parts."""
+
+    tables: dict[str, str]
+    progress: dict[str, str]
+    report: list[str]
+
+
 class Warehouse:
     """Raw tables, dimensions and facts at ``location``, refreshed from fetch logs."""
 
@@ -127,14 +138,6 @@ class Warehouse:
         """Publish already written table folders in one manifest step."""
         return self._add_version(staged, {}, self._report_parts())
 
-    def commit(self, tables: dict[str, DataFrame], report: DataFrame,
-               progress: dict[str, tuple[dt.datetime, int]]) -> int:
-        """Write the changed tables and the report part, then publish them in one step."""
-        staged = {name: self._write(df, "tables", name) for name, df in tables.items()}
-        part = self._write(report, "report", "attempts")
-        return self._add_version(staged, {k: _encode_progress(*v) for k, v in progress.items()},
-                                 self._report_parts() + [part])
-
     # -- refreshing ----------------------------------------------------------------
     def pending(self, bodies: DataFrame, feed: str) -> DataFrame:
         """Attempts of ``feed`` after the last committed one."""
@@ -160,51 +163,72 @@ class Warehouse:
         m = anew.manifest()
         return self._add_version(m["tables"], m["progress"], m["report"])
 
-    def apply(self, feed: str, bodies: DataFrame, series: DataFrame | None = None,
-              first_year: int = price_feed.DEFAULT_FIRST_YEAR,
-              load_time: dt.datetime | None = None) -> int | None:
-        """Apply a batch of attempts of one feed and commit it; None when it is empty."""
+    def _stage_attempts(self, feed: str, bodies: DataFrame, state: MartState, series: DataFrame | None,
+                        first_year: int, load_time: dt.datetime | None) -> Staged | None:
+        """Apply a batch of attempts to ``state`` and write the changed tables; None when it is empty."""
         last = (bodies.select("fetched_at", "body_id")
                 .orderBy(F.col("fetched_at").desc(), F.col("body_id").desc()).limit(1).collect())
         if not last:
             return None
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        step = advance(feed, self.state(), bodies, load_time, series, first_year)
-        changed = {name: step.state.get(name) for name in step.changed}
-        return self.commit(changed, step.report,
-                           {feed: (last[0]["fetched_at"], last[0]["body_id"])})
+        step = advance(feed, state, bodies, load_time, series, first_year)
+        return Staged({name: self.stage(step.state.get(name), name) for name in step.changed},
+                      {feed: _encode_progress(last[0]["fetched_at"], last[0]["body_id"])},
+                      [self._write(step.report, "report", "attempts")])
+
+    def apply(self, feed: str, bodies: DataFrame, series: DataFrame | None = None,
+              first_year: int = price_feed.DEFAULT_FIRST_YEAR,
+              load_time: dt.datetime | None = None) -> int | None:
+        """Apply a batch of attempts of one feed and publish it; None when it is empty."""
+        staged = self._stage_attempts(feed, bodies, self.state(), series, first_year, load_time)
+        return staged and self._add_version(staged.tables, staged.progress, self._report_parts() + staged.report)
 
     def refresh(self, inputs: Inputs, first_year: int = price_feed.DEFAULT_FIRST_YEAR,
                 attempts_per_commit: int | None = None, stop_after_commits: int | None = None,
-                clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
+                clock: Callable[[], dt.datetime] | None = None,
+                reference: dict[str, DataFrame] | None = None) -> DataFrame:
         """Replay every fetch attempt not yet committed: production, then weather, then
-        prices, each in (fetched_at, body_id) order, committing after each batch of at
-        most ``attempts_per_commit`` attempts (all of a feed's pending attempts when None).
+        prices, each in (fetched_at, body_id) order. Returns the report of every committed attempt.
 
-        Returns the report of every committed attempt. ``stop_after_commits`` stops the
-        run (raising :class:`StopRequested`) after that many commits of this call.
+        All three feeds are published in one step after the last check has passed, together
+        with the ``reference`` tables that the views need. With ``attempts_per_commit``, each
+        batch of so many attempts is published by itself, so that a long run can be resumed;
+        ``stop_after_commits`` stops such a run (raising :class:`StopRequested`).
         """
+        if attempts_per_commit is not None:
+            self._refresh_in_batches(inputs, first_year, attempts_per_commit, stop_after_commits, clock)
+            return self.report()
+        state, staged = self.state(), Staged({}, {}, [])
+        for feed in FEEDS:
+            part = self._stage_attempts(feed, self.pending(getattr(inputs, BODIES[feed]), feed), state,
+                                        inputs.price_series if feed == "prices" else None, first_year,
+                                        clock() if clock else None)
+            if part:
+                staged = Staged(staged.tables | part.tables, staged.progress | part.progress,
+                                staged.report + part.report)
+                state = MartState(state.tables | {name: self.spark.read.parquet(path)
+                                                  for name, path in part.tables.items()})
+        if staged.report:
+            lookups = {name: self.stage(table, name) for name, table in (reference or {}).items()}
+            self._add_version(staged.tables | lookups, staged.progress, self._report_parts() + staged.report)
+        return self.report()
+
+    def _refresh_in_batches(self, inputs: Inputs, first_year: int, attempts_per_commit: int,
+                            stop_after_commits: int | None, clock: Callable[[], dt.datetime] | None) -> None:
         commits = 0
         for feed in FEEDS:
             bodies = getattr(inputs, BODIES[feed])
             series = inputs.price_series if feed == "prices" else None
             while True:
                 batch = self.pending(bodies, feed)
-                if attempts_per_commit is not None:
-                    cut = (batch.select("fetched_at", "body_id").orderBy("fetched_at", "body_id")
-                           .limit(attempts_per_commit).agg(F.max(load_order()).alias("m")).collect())
-                    if cut[0]["m"] is None:
-                        break
-                    upto = F.struct(F.lit(cut[0]["m"]["fetched_at"]).cast("timestamp").alias("fetched_at"),
-                                    F.lit(cut[0]["m"]["body_id"]).cast("bigint").alias("body_id"))
-                    batch = batch.where(load_order() <= upto)
-                load_time = clock() if clock else None
-                version = self.apply(feed, batch, series, first_year, load_time)
-                if version is None:
+                last = (batch.select("fetched_at", "body_id").orderBy("fetched_at", "body_id")
+                        .limit(attempts_per_commit).agg(F.max(load_order()).alias("order")).first()["order"])
+                if last is None:
                     break
+                upto = F.struct(F.lit(last["fetched_at"]).cast("timestamp").alias("fetched_at"),
+                                F.lit(last["body_id"]).cast("bigint").alias("body_id"))
+                version = self.apply(feed, batch.where(load_order() <= upto), series, first_year,
+                                     clock() if clock else None)
                 commits += 1
                 if stop_after_commits is not None and commits >= stop_after_commits:
                     raise StopRequested(f"stopped after {commits} commits (version {version})")
-                if attempts_per_commit is None:
-                    break
-        return self.report()

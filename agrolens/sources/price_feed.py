@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import parse_measure, valid_json
-from agrolens.functions.plan import checked_broadcast
-from agrolens.operators.timeline import spread_by_slice, with_validity
+from agrolens.operators.timeline import spread_evenly, with_validity
 from agrolens.schemas import PRICE_PAYLOAD
 
 SLICE = ["series_id"]
@@ -33,8 +32,8 @@ def attempts(bodies: DataFrame, series: DataFrame, first_year: int = DEFAULT_FIR
     the series table. Kept points have a date whose year is at least ``first_year``.
     """
     parsed = F.from_json(F.col("body"), PRICE_PAYLOAD, {"mode": "PERMISSIVE"})
-    known = checked_broadcast(series.select("series_id", "crop_id", "kg_per_bag"))
-    staged = (spread_by_slice(bodies, SLICE).select("body_id", "series_id", "fetched_at", "http_status", "body",
+    known = series.select("series_id", "crop_id", "kg_per_bag")
+    staged = (spread_evenly(bodies).select("body_id", "series_id", "fetched_at", "http_status", "body",
                             parsed.getField("value").alias("_v"))
               .join(known, "series_id", "left")
               .withColumn("_known", F.col("crop_id").isNotNull() | F.col("kg_per_bag").isNotNull()))

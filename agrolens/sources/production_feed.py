@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import is_bad_int, parse_measure, strict_int, valid_json
-from agrolens.operators.timeline import spread_by_slice, with_validity
+from agrolens.operators.timeline import spread_evenly, with_validity
 from agrolens.schemas import PRODUCTION_PAYLOAD
 
 SLICE = ["requested_year", "batch_id"]
@@ -31,7 +31,7 @@ def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
     header), plus ``loaded_at`` and ``valid_until`` of the replay order.
     """
     parsed = F.from_json(F.col("body"), PRODUCTION_PAYLOAD, {"mode": "PERMISSIVE"})
-    staged = spread_by_slice(bodies, SLICE).select(
+    staged = spread_evenly(bodies).select(
         "body_id", "requested_year", "batch_id", "fetched_at", "http_status", "body",
         parsed.alias("_arr"))
     elements = F.when(F.size("_arr") > 1, F.slice("_arr", 2, F.size("_arr") - 1)).otherwise(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import parse_measure, valid_json
-from agrolens.operators.timeline import spread_by_slice, with_validity
+from agrolens.operators.timeline import spread_evenly, with_validity
 from agrolens.schemas import WEATHER_PAYLOAD
 
 SLICE = ["municipality_id"]
@@ -30,7 +30,7 @@ def attempts(bodies: DataFrame, keep_body: bool = False) -> DataFrame:
     ``time`` are ignored; a body without ``daily`` or ``time`` loads no rows.
     """
     parsed = F.from_json(F.col("body"), WEATHER_PAYLOAD, {"mode": "PERMISSIVE"})
-    staged = spread_by_slice(bodies, SLICE).select("body_id", "municipality_id", "start_date", "end_date", "fetched_at",
+    staged = spread_evenly(bodies).select("body_id", "municipality_id", "start_date", "end_date", "fetched_at",
                            "http_status", "body", parsed.getField("daily").alias("_d"))
     n = _len(F.col("_d.time"))
     short = (_len(F.col("_d.precipitation_sum")) < n) | (_len(F.col("_d.et0_fao_evapotranspiration")) < n)

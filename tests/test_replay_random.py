@@ -38,7 +38,11 @@ def production_body(rng, requested_year):
 
 def make_logs(seed, folder):
     rng = random.Random(seed)
-    prod = []
+    # An early load names every municipality and crop, so that no later load is rejected.
+    known = [{"D1C": str(m), "D1N": name, "D2C": "214", "D2N": "v", "D3C": "2019", "D3N": "2019", "D4C": str(crop),
+              "D4N": CROPS[crop], "MN": "t", "V": "1"} for m, name in NAMES.items() for crop in CROPS]
+    prod = [dict(body_id=99, requested_year=2019, batch_id=9, request_url="u", fetched_at=T0 - dt.timedelta(days=1),
+                 http_status=200, body=json.dumps([{"D1C": "h"}, *known]))]
     for i in range(rng.randint(6, 14)):
         year, batch = rng.choice([2020, 2021]), rng.choice([0, 1])
         status = 200 if rng.random() < 0.85 else 500
@@ -100,17 +104,9 @@ def test_random_logs_match_sequential_replay(spark, tmp_path, seed):
         return
     # the same log applied in small committed batches, stopped and resumed, gives the same mart
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    try:
+    with pytest.raises(StopRequested):
         wh.refresh(Inputs(spark, root), attempts_per_commit=3, stop_after_commits=2)
-    except StopRequested:
-        pass
-    except Exception:
-        pytest.skip("log rejected by the weather foreign-key check")
-    try:
-        Warehouse(spark, wh.location).refresh(Inputs(spark, root), attempts_per_commit=3)
-    except Exception as e:
-        assert "without a dimension row" in str(e)
-        return
+    Warehouse(spark, wh.location).refresh(Inputs(spark, root), attempts_per_commit=3)
     got = {(r.municipality_id, r.year, r.crop_id): (r.harvested_ha, r.produced_t, r.yield_kg_ha)
            for r in wh.table("fact_production").collect()}
     assert got == prod.fact
