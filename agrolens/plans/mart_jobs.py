@@ -7,10 +7,14 @@ no location is given a fresh folder below the session's checkpoint folder is use
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrolens.plans.catalog_jobs import rebuild_catalog_index
+from agrolens.plans.dashboards import VIEW_NAMES, Dashboards
+from agrolens.plans.model import PublishedMart
 from agrolens.plans.refresh import REPORT_COLUMNS
 from agrolens.plans.warehouse import BODIES, StopRequested, Warehouse
 from agrolens.session import new_work_dir
@@ -101,3 +105,20 @@ def incremental_refresh_production(spark: SparkSession, root: str, since: dt.dat
     wh.apply("production", wh.pending(bodies.where(F.col("fetched_at") >= F.lit(since)), "production"))
     return wh.table("fact_production").select("municipality_id", "year", "crop_id",
                                                "harvested_ha", "produced_t", "yield_kg_ha")
+
+
+def publish_mart_views(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Register the six views and the catalog index of the warehouse at ``location`` as named
+    views, and return how many rows each gives when read by name: view, rows.
+
+    The views read the stored tables only. Without a location, a warehouse is first built from
+    the logs below ``root``.
+    """
+    if location is None:
+        location = new_work_dir(spark, "warehouse-views")
+        refresh_warehouse(spark, root, location)
+        rebuild_catalog_index(spark, root, location)
+    Dashboards(PublishedMart(spark, location)).register_views()
+    counts = [spark.table(name).agg(F.lit(name).alias("view"), F.count("*").alias("rows"))
+              for name in (*VIEW_NAMES, "catalog_index")]
+    return reduce(DataFrame.unionByName, counts)

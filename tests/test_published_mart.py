@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from agrolens.operators import forecast, quality
 from agrolens.operators.mart import LoadRejected
 from agrolens.plans import catalog_jobs, dashboards, feed_reports, mart_jobs, service
-from agrolens.plans.dashboards import Dashboards
-from agrolens.plans.model import PublishedMart
 from agrolens.plans.warehouse import Warehouse
 
 VIEWS = [getattr(dashboards, name) for name in dashboards.VIEW_NAMES]
@@ -35,9 +33,10 @@ def test_catalog_index_is_a_view_once_published(spark, data_dir, tmp_path):
     root, location = f"{data_dir}/sf0.001", str(tmp_path / "mart")
     mart_jobs.refresh_warehouse(spark, root, location)
     index = catalog_jobs.rebuild_catalog_index(spark, root, location)
-    Dashboards(PublishedMart(spark, location)).register_views()
-    assert spark.table("catalog_index").count() == index.count() > 0
-    assert spark.table("production_view").count() > 0
+    counts = dict(rows(mart_jobs.publish_mart_views(spark, str(tmp_path / "absent"), location)))
+    assert set(counts) == {*dashboards.VIEW_NAMES, "catalog_index"}
+    assert counts["catalog_index"] == spark.table("catalog_index").count() == index.count() > 0
+    assert counts["production_view"] > 0
 
 
 def test_failed_weather_check_publishes_nothing(spark, tmp_path):
@@ -92,6 +91,17 @@ def test_questions_find_the_object_they_describe(spark, tmp_path):
     assert found[3].description == "monthly price per bag"
 
 
+def test_drift_lists_added_removed_and_changed_objects(spark, tmp_path):
+    before, after = dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 1)
+    entries = [("same", "x", before), ("same", "x", after), ("gone", "x", before), ("gone", " ", after),
+               ("new", "x", after), ("edited", "x", before), ("edited", "X", after)]
+    spark.createDataFrame([(i, *e) for i, e in enumerate(entries)],
+                          "entry_id long, object string, description string, updated_at timestamp").write.parquet(
+        str(tmp_path / "catalog_entries.parquet"))
+    assert rows(catalog_jobs.catalog_index_drift(spark, str(tmp_path))) == [
+        ("edited", "changed", "x", "X"), ("gone", "removed", "x", None), ("new", "added", None, "x")]
+
+
 def test_failed_attempts_are_kept_with_their_bodies(spark, data_dir, tmp_path):
     failed = feed_reports.quarantine_failed_attempts(spark, f"{data_dir}/sf0.001", str(tmp_path / "aside"))
     aside = spark.read.parquet(str(tmp_path / "aside"))
