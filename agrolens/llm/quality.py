@@ -5,6 +5,10 @@ compresses better with the bad one resembles bad text. The difference of its two
 sizes, relative to their sum, and the size it shrinks to are calibrated to a score. The same is
 measured on the shape of the text, where every letter and digit is replaced by its kind: layout,
 markup and repetition look alike in all languages there.
+
+The longer a text, the better it compresses by itself and the less a dictionary matters. So every
+text is measured in consecutive pieces of fixed length, each compressed alone, and counts with the
+average over all of them: a text of any length is judged like a short one.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ PIECE_CHARS = 2000
 DICTIONARY_BYTES = 32_768
 #: Documents of each label on which the score is calibrated; none of them is in a dictionary.
 CALIBRATION_DOCUMENTS = 8000
+#: Bytes of text that are compressed at a time.
+MEASURED_BYTES = 2048
 
 
 #: Letters become x or X, digits 0; bytes of other letters count as small ones.
@@ -60,16 +66,22 @@ class QualityModel:
 
     def measures(self, texts: pa.Array) -> np.ndarray:
         """For each text and for its shape the relative difference of the compressed sizes, and
-        the log of the share that the bad dictionary leaves."""
+        the log of the share that the bad dictionary leaves. These are averages over the pieces of
+        the text, in which each byte counts the same."""
         good, bad, good_shape, bad_shape = map(_compressor, (self.good, self.bad, self.good_shape, self.bad_shape))
-        sizes = []
-        for text in texts.to_pylist():
-            raw = (text or "").encode()
-            shape = raw.translate(_SHAPE)
-            sizes.append((len(raw), len(good(raw)), len(bad(raw)), len(good_shape(shape)), len(bad_shape(shape))))
-        raw, *sizes = np.array(sizes, float).reshape(-1, 5).T
-        return np.column_stack([column for with_good, with_bad in (sizes[:2], sizes[2:]) for column in (
-            (with_good - with_bad) / (with_good + with_bad + 8), np.log((with_bad + 8) / (raw + 16)))])
+        result = np.zeros((len(texts), 4))
+        for row, text in enumerate(texts.to_pylist()):
+            whole = (text or "").encode()
+            sizes = []
+            for begin in range(0, max(len(whole), 1), MEASURED_BYTES):
+                raw = whole[begin : begin + MEASURED_BYTES]
+                shape = raw.translate(_SHAPE)
+                sizes.append((len(raw), len(good(raw)), len(bad(raw)), len(good_shape(shape)), len(bad_shape(shape))))
+            raw, *sizes = np.array(sizes, float).T
+            measures = [column for with_good, with_bad in (sizes[:2], sizes[2:]) for column in (
+                (with_good - with_bad) / (with_good + with_bad + 8), np.log((with_bad + 8) / (raw + 16)))]
+            result[row] = np.average(measures, axis=1, weights=np.maximum(raw, 1))
+        return result
 
     def score(self, text: str | Column) -> Column:
         """Quality of a text column from 0 to 1; null counts as empty text."""
