@@ -1,7 +1,7 @@
 """Main text of web pages, with the templates of each site removed.
 
 Pages of a site repeat the same menus, boxes and banners. Every element subtree is hashed, and
-Spark counts on how many different pages of a host each one occurs. Subtrees that recur on many
+Spark counts on how many different pages of a host each one occurs. Subtrees that recur on several
 of them are deleted before the text is read. What the markup itself names as navigation,
 advert, form and the like goes too, also on a host with a single page.
 """
@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from agrolens.functions.plan import cut_lineage
 from agrolens.session import ship_package
 
-#: A subtree belongs to the template when it occurs on this many different pages of the host, and
-#: on this share of them. The share bounds the number of subtrees that a host can have.
+#: A subtree belongs to the template when it occurs on this many different pages of the host,
+#: however many pages the host has.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -152,27 +151,26 @@ def main_text(page: str | None, template: set[int]) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, pages, subtrees = [], [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist()):
+        hosts, keys, subtrees = [], [], []
+        for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "page"))):
             if page:
                 own = {subtree_hash(page, element) for element in parse(page)[0]
                        if not element.dropped and _may_be_template(element)}
                 hosts += [host] * len(own)
-                pages += [xxhash.xxh64_intdigest(page) - (1 << 63)] * len(own)
+                keys += [key] * len(own)
                 subtrees += own
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()),
-                                          pa.array(subtrees, pa.int64())], ["host", "page", "subtree"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()),
+                                          pa.array(subtrees, pa.int64())], ["host", "key", "subtree"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) with the hashes of the subtrees that recur on the host, from (host, page).
-    Copies of a page count as one page."""
-    sizes = pages.groupBy("host", F.xxhash64("page").alias("page")).agg(F.lit(1)).groupBy("host").agg(
-        F.count("*").alias("n_pages"))
-    counts = (pages.mapInArrow(_subtrees, "host string, page long, subtree long").distinct()
-              .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES))
-    return (counts.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(host, key, template) with the hashes of those subtrees of a page that recur on its host,
+    from (host, key, page). Pages with the same key are copies and count as one."""
+    subtrees = cut_lineage(pages.mapInArrow(_subtrees, "host string, key long, subtree long").distinct())
+    recurring = (subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= TEMPLATE_PAGES).drop("n"))
+    return (subtrees.join(recurring, ["host", "subtree"])
+            .groupBy("host", "key").agg(F.collect_list("subtree").alias("template")))
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html",
@@ -183,14 +181,17 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1))
+    key = F.xxhash64(html_column)
     # Written out, so that Spark knows its size when it chooses how to join it.
-    templates = cut_lineage(site_templates(pages.select(host.alias("host"), F.col(html_column).alias("page"))))
+    templates = cut_lineage(page_templates(pages.select(host.alias("host"), key.alias("key"),
+                                                        F.col(html_column).alias("page"))))
 
     def text_of(page: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(own, set(hashes or ())) for own, hashes in
                          zip(page.to_pylist(), template.to_pylist())], pa.string())
 
-    return (pages.withColumn("_host", host)
-            .join(templates.withColumnsRenamed({"host": "_host", "template": "_template"}), "_host", "left")
+    return (pages.withColumn("_host", host).withColumn("_key", key)
+            .join(templates.withColumnsRenamed({"host": "_host", "key": "_key", "template": "_template"}),
+                  ["_host", "_key"], "left")
             .withColumn(text_column, F.arrow_udf(text_of, "string")(html_column, "_template"))
-            .drop("_host", "_template"))
+            .drop("_host", "_key", "_template"))
