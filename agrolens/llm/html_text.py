@@ -39,7 +39,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-#: Elements without main text, and words in class, id or role that mark such parts.
+#: Elements without main text, and words in class, id or role that mark such parts unless an article
+#: or main element lies inside.
 DROPPED = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -52,11 +53,13 @@ ARTICLE_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr t
 
 
 class Element:
-    __slots__ = ("tag", "start", "end", "first", "last", "dropped", "in_main")
+    __slots__ = ("tag", "start", "end", "first", "last", "dropped", "by_name", "in_main", "holds_main")
 
-    def __init__(self, tag: str, start: int, first: int, dropped: bool, in_main: bool):
-        self.tag, self.start, self.first, self.dropped, self.in_main = tag, start, first, dropped, in_main
+    def __init__(self, tag: str, start: int, first: int, dropped: bool, by_name: bool, in_main: bool):
+        self.tag, self.start, self.first, self.in_main = tag, start, first, in_main
+        self.dropped, self.by_name = dropped or by_name, by_name and not dropped
         self.end = self.last = 0
+        self.holds_main = False
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
@@ -104,9 +107,16 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
                 break
         names = _NAMES.findall(token["attributes"]) if token["attributes"] else ()
         in_main = tag in MAIN or bool(stack) and stack[-1].in_main
-        dropped = tag in DROPPED or tag == "header" and not in_main or any(
+        dropped = tag in DROPPED or tag == "header" and not in_main
+        by_name = tag not in ("html", "body", "main") and any(
             word in DROPPED_NAMES for name in names for word in re.split(r"[\s_-]+", "".join(name).lower()))
-        element = Element(tag, start, len(texts), dropped and tag not in ("html", "body"), in_main)
+        element = Element(tag, start, len(texts), dropped, by_name, in_main)
+        if tag in MAIN and not element.dropped:
+            # A wrapper can be named after another of its parts, as in "has-sidebar".
+            for outer in reversed(stack):
+                if outer.dropped and not outer.by_name:
+                    break
+                outer.dropped, outer.holds_main = False, True
         elements.append(element)
         stack.append(element)
     if done < len(page):
@@ -116,7 +126,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
 
 
 def _may_be_template(element: Element) -> bool:
-    return element.tag not in ("html", "body", "article", "main") and not (
+    return element.tag not in ("html", "body", "article", "main") and not element.holds_main and not (
         element.in_main and element.tag in ARTICLE_TEXT)
 
 
