@@ -3,7 +3,8 @@
 A multinomial logistic regression over hashed runs of one to three words assigns each paragraph to
 a licence family or to ordinary text. It learns from common notices, whole and in part, alone and
 among other words, against paragraphs of the corpus. A prediction counts when the paragraph also
-holds most words of one of that family's notices.
+holds most words of one of that family's notices. A paragraph is a line, or the neighbouring lines
+over which a notice is wrapped.
 """
 
 from __future__ import annotations
@@ -32,12 +33,17 @@ NOTICES = {
             "SPDX-License-Identifier: BSD-3-Clause"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+            "under the terms of the GNU General Public License as published by the Free Software Foundation",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
     "LGPL": ["licensed under the GNU Lesser General Public License",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
              "SPDX-License-Identifier: LGPL-2.1-only"],
     "AGPL": ["licensed under the GNU Affero General Public License",
-             "under the terms of the GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0-only"],
+             "under the terms of the GNU Affero General Public License",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "SPDX-License-Identifier: AGPL-3.0-only"],
     "MPL": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License",
             "SPDX-License-Identifier: MPL-2.0"],
     "EPL": ["made available under the terms of the Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0"],
@@ -62,6 +68,8 @@ ORDINARY_PARAGRAPHS = 1500
 LEAST_PROBABILITY = 0.5
 LEAST_MATCH = 0.75
 
+LINE_END = r"\r\n|[\n\r]"
+
 
 def computed_once(value: Column) -> Column:
     """The value as the only element of an exploded array. Spark copies the expression behind a
@@ -97,7 +105,7 @@ def _with_runs(paragraphs: DataFrame) -> DataFrame:
 def paragraphs_of(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, paragraph, content) of every line that holds text; paragraph numbers count from 0."""
     return (documents.select(F.col(id_column).alias("id"),
-                             F.posexplode(F.split(text_column, r"\r\n|[\n\r]")).alias("paragraph", "content"))
+                             F.posexplode(F.split(text_column, LINE_END)).alias("paragraph", "content"))
             .where(F.trim("content") != ""))
 
 
@@ -128,6 +136,47 @@ def _match(known: Column, words: Column) -> Column:
                                    / F.size(F.array_distinct(own))))
 
 
+def wrapped_notices(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, paragraph, content, words) of lines that hold most words of a notice only together: the
+    number of the first line, the text of all, and the words around the first line's end."""
+    texts = [re.findall("[a-z0-9]+", text.lower()) for text in itertools.chain(*NOTICES.values())]
+    known = F.array(*[F.array(*map(F.lit, own)) for own in texts])
+    # A notice that begins in one line and ends in another has at most so many words in either part.
+    reach = max(map(len, texts)) - 1
+    held = F.array_intersect(words_of(text_column), F.array(*map(F.lit, sorted(set().union(*texts)))))
+    def matches(own: Column, words: str) -> Column:
+        return F.size(F.array_intersect(own, F.col(words))) >= LEAST_MATCH * F.size(F.array_distinct(own))
+
+    # Only the notices that the whole text could hold are looked for in its lines.
+    able = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                             computed_once(held).alias("held"))
+            .select("id", "text", computed_once(F.filter(known, lambda own: matches(own, "held"))).alias("known"))
+            .where(F.size("known") > 0))
+    lines = F.filter(F.transform(F.split("text", LINE_END), lambda line, number: F.struct(
+        number.alias("paragraph"), line.alias("content"), words_of(line).alias("words"))),
+        lambda line: F.size(line["words"]) > 0)
+
+    def with_following(line: Column, place: Column) -> Column:
+        start = F.struct(F.array().cast("array<string>").alias("words"), line["content"].alias("content"))
+        after = F.aggregate(F.slice("lines", place + 2, F.lit(reach)), start, lambda so_far, more: F.when(
+            F.size(so_far["words"]) < reach,
+            F.struct(F.concat(so_far["words"], more["words"]).alias("words"),
+                     F.concat(so_far["content"], F.lit("\n"), more["content"]).alias("content"))).otherwise(so_far))
+        before = F.slice(line["words"], F.greatest(F.size(line["words"]) - reach + 1, F.lit(1)), F.lit(reach))
+        return F.struct(line["paragraph"].alias("paragraph"), before.alias("before"), after.alias("after"))
+
+    parts = (able.select("id", "known", computed_once(lines).alias("lines"))
+             .select("id", "known", F.explode(F.transform("lines", with_following)).alias("part"))
+             .select("id", "known", "part.paragraph", "part.after.content", "part.before",
+                     F.slice("part.after.words", 1, reach).alias("after"))
+             .withColumn("words", computed_once(F.concat("before", "after"))))
+
+    return (parts.where(F.arrays_overlap("words", F.array(*map(F.lit, telling_words()))))
+            .where(F.exists("known", lambda own: matches(own, "words") & ~matches(own, "before")
+                                 & ~matches(own, "after")))
+            .select("id", "paragraph", "content", "words"))
+
+
 def fit_licenses(paragraphs: DataFrame) -> tuple[LogisticRegressionModel, list[str]]:
     """Train on the known notices against a bounded sample of (id, paragraph, content), and return
     the model with its class names. Sampled paragraphs that hold a notice are left out."""
@@ -149,7 +198,8 @@ def fit_licenses(paragraphs: DataFrame) -> tuple[LogisticRegressionModel, list[s
 
 def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return ``id_column``, paragraph, license, probability, match and content for every paragraph
-    of every document that declares a licence.
+    of every document that declares a licence. A notice wrapped over lines has the number of the
+    line in which it begins, and the text of its lines.
 
     Null, empty and blank texts have no paragraphs and no rows. Repeated rows are reported each.
     """
@@ -161,7 +211,8 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     names = names[: model.numClasses]
     # Only what can match a notice needs a class, since a prediction counts with a match alone.
     words = (paragraphs.withColumn("words", computed_once(words_of("content")))
-             .where(F.arrays_overlap("words", F.array(*map(F.lit, telling_words())))))
+             .where(F.arrays_overlap("words", F.array(*map(F.lit, telling_words()))))
+             .unionByName(wrapped_notices(documents, id_column, text_column)))
     scored = model.transform(features.transform(_with_runs(words)))
     class_of = F.struct(F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1).alias("license"),
                         F.array_max(vector_to_array("probability")).alias("probability"))
