@@ -15,8 +15,11 @@ from agrolens.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from agrolens.llm.near_duplicates import link_near_duplicates
 from agrolens.llm.nearest import nearest_vectors
 from agrolens.llm.packing import pack_sequences, tokenized_pieces
+from agrolens.llm.phrases import find_collocations
 from agrolens.llm.quality import fit_quality, score_quality
+from agrolens.llm.runs import find_runs
 from agrolens.llm.secrets import find_secrets
+from agrolens.llm.simhash import link_by_fingerprint
 from agrolens.llm.toxicity import fit_toxicity, score_toxicity
 from agrolens.sources.tables import table_path
 
@@ -93,3 +96,28 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """List every paragraph of all documents that declares a licence."""
     return find_licenses(spark.read.parquet(table_path(root, "documents")))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose fingerprints of four-word shingles differ in at most four bits."""
+    return link_by_fingerprint(spark.read.parquet(table_path(root, "documents")), shingle_words=4, distance=4)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """List the strongest phrases of two and three words in each language."""
+    return find_collocations(spark.read.parquet(table_path(root, "documents")))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Summarise the runs of repeated words of every document (doc_id, text): their number, the one with
+    the most periods, and digests of all runs and of the text without their repetitions."""
+    longer = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    most = F.array_sort("runs", lambda a, b: F.when(longer(a, b) != 0, -F.signum(longer(a, b)).cast("int"))
+                        .otherwise(F.signum(F.when(a["start"] != b["start"], a["start"] - b["start"])
+                                            .otherwise(a["period"] - b["period"])).cast("int")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (find_runs(documents).withColumn("most", F.get(most, F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+                    F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
