@@ -30,7 +30,7 @@ BLOCK_WORDS, NUMBER_BITS = 200_000, 21
 #: What ends a phrase, and the mark that replaces it.
 PIECE_END = b"."
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", PIECE_END * 10)
-_ROWS = "lang string, head string, tail string, n long"
+_ROWS = "head string, tail string, n long"
 
 
 class _Numbers(dict):
@@ -78,8 +78,8 @@ class PhraseTrie:
                     rest & (1 << NUMBER_BITS) - 1] = n
 
     def sorted_run(self, lang: str) -> pa.RecordBatch:
-        """Rows (lang, head, tail, n): all words of the language under no head, each word as a head,
-        and each pair of words as a head with the words that follow it."""
+        """Rows (head, tail, n): all words of the language under no head, each word as a head, and each
+        pair of words as a head with the words that follow it. A tab and the language end every head."""
         held = self.containers.values()
         sizes = np.fromiter(map(len, held), np.int64, len(held))
         rests = np.fromiter(chain.from_iterable(held), np.int64, self.size)
@@ -96,10 +96,10 @@ class PhraseTrie:
         words = pa.array([b"", *list(self.numbers)[1:]], pa.binary()).cast(pa.string())
         heads = pc.binary_join_element_wise(words.take(pa.array(first[pair])), words.take(pa.array(second[pair])), " ")
         head = pa.concat_arrays([pa.array([""]), words.take(pa.array(first[at_word])), heads])
+        head = pc.binary_join_element_wise(head, lang, "\t")
         tail = pa.concat_arrays([pa.array([""] * (1 + len(at_word))), words.take(pa.array(third[pair]))])
         n = np.concatenate([[counts.sum()], np.add.reduceat(counts, at_word), counts[pair]])
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), head, tail, pa.array(n)],
-                                          ["lang", "head", "tail", "n"])
+        return pa.RecordBatch.from_arrays([head, tail, pa.array(n)], ["head", "tail", "n"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (trie.sorted_run(own) for own, trie in tries.items() if trie.size)
 
 
-def _changes(columns: list[pa.Array]) -> np.ndarray:
+def _changes(*columns: pa.Array) -> np.ndarray:
     """Where any of the columns differs from the row before; the first row counts as a change."""
     changed = np.ones(len(columns[0]), bool)
     changed[1:] = np.logical_or.reduce([pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns])
@@ -124,44 +124,44 @@ def _changes(columns: list[pa.Array]) -> np.ndarray:
 
 
 def _merged(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Add up sorted rows (lang, head, tail, n) and return (lang, phrase, n) for what occurs ``least`` times."""
-    names = ["lang", "head", "tail", "n"]
+    """Add up sorted rows (head, tail, n). Returns those that occur ``least`` times, with tail '' for the head itself."""
+    names = ["head", "tail", "n"]
     last, before = None, 0  # the open sequence, and how often its head occurs with smaller tails
     for batch in chain(batches, [None]):
         rows = [r for r in (last, batch) if r is not None and r.num_rows]
         if not rows:
             continue
-        lang, head, tail, n = (pa.concat_arrays([r.column(name) for r in rows]) for name in names)
-        at = np.flatnonzero(_changes([lang, head, tail]))
+        head, tail, n = (pa.concat_arrays([r.column(name) for r in rows]) for name in names)
+        at = np.flatnonzero(_changes(head, tail))
         counts = np.add.reduceat(n.to_numpy(), at)
-        lang, head, tail = (column.take(pa.array(at)) for column in (lang, head, tail))
-        new_head = np.flatnonzero(_changes([lang, head]))
-        with_head = np.add.reduceat(counts, new_head)
-        with_head[0] += before
-        done, done_heads = len(at), len(new_head)
+        head, tail = head.take(pa.array(at)), tail.take(pa.array(at))
+        heads = np.flatnonzero(_changes(head))
+        of_head = np.add.reduceat(counts, heads)
+        of_head[0] += before
+        done = len(at)
         if batch is not None:
-            done, done_heads = done - 1, done_heads - 1
-            before = int(with_head[-1] - counts[-1])
-            last = pa.RecordBatch.from_arrays([lang[done:], head[done:], tail[done:], pa.array(counts[done:])], names)
-        whole = new_head[:done_heads]
-        phrases = whole[(with_head[:done_heads] >= least) | pc.equal(head, "").to_numpy(zero_copy_only=False)[whole]]
-        longer = np.flatnonzero((counts[:done] >= least) & pc.not_equal(tail, "").to_numpy(zero_copy_only=False)[:done])
-        kept = with_head[:done_heads][np.searchsorted(whole, phrases)]
+            done -= 1
+            before = int(of_head[-1] - counts[-1])
+            last = pa.RecordBatch.from_arrays([head[done:], tail[done:], pa.array(counts[done:])], names)
+            heads, of_head = heads[:-1], of_head[:-1]
+        often = of_head >= least
+        longer = np.flatnonzero((counts[:done] >= least) & (pc.binary_length(tail).to_numpy()[:done] > 0))
         yield pa.RecordBatch.from_arrays([
-            lang.take(pa.array(np.concatenate([phrases, longer]))),
-            pa.concat_arrays([head.take(pa.array(phrases)), pc.binary_join_element_wise(
-                head.take(pa.array(longer)), tail.take(pa.array(longer)), " ")]),
-            pa.array(np.concatenate([kept, counts[longer]]))], ["lang", "phrase", "n"])
+            head.take(pa.array(np.concatenate([heads[often], longer]))),
+            pa.concat_arrays([pa.array([""] * int(often.sum()), pa.string()), tail.take(pa.array(longer))]),
+            pa.array(np.concatenate([of_head[often], counts[longer]]))], names)
 
 
 def phrase_counts(documents: DataFrame, least: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """(lang, phrase, n) of all phrases of one to three words that occur ``least`` times within pieces,
-    and the number of all words of the language under the phrase ''."""
+    """(lang, phrase, n) of all phrases of one to three words that occur ``least`` times within pieces.
+    The phrase '' stands for all words of the language."""
     ship_package(documents.sparkSession)
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    return (texts.mapInArrow(_sequences, _ROWS).repartition("lang", "head")
-            .sortWithinPartitions("lang", "head", "tail")
-            .mapInArrow(partial(_merged, least=least), "lang string, phrase string, n long"))
+    counted = (texts.mapInArrow(_sequences, _ROWS).repartition("head").sortWithinPartitions("head", "tail")
+               .mapInArrow(partial(_merged, least=least), _ROWS))
+    return counted.select(F.expr("substring(head, 1 + instr(head, '\t'))").alias("lang"),
+                          F.concat_ws(" ", F.substring_index("head", "\t", 1), F.when(F.col("tail") != "", F.col("tail")))
+                          .alias("phrase"), "n")
 
 
 def find_collocations(documents: DataFrame, least: int = 10, top: int = 2000, inside_percent: int = 50,

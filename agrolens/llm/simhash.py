@@ -143,8 +143,10 @@ def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     rings = chains(distance)
     members = cut_lineage(_by_segment(prints, rings))
     # A segment has at most 16 bits, so at any scale few rows say which groups are large.
-    sizes = members.groupBy("start", "bits").agg(F.count("*").alias("size")).where(F.col("size") > GROUP)
-    large = F.broadcast(sizes.drop("size"))
+    large = cut_lineage(members.groupBy("start", "bits").agg(F.count("*").alias("size"))
+                        .where(F.col("size") > GROUP).drop("size"))
+    if large.isEmpty():
+        return _links(members, ["bits"], distance)
     links = _links(members.join(large, ["start", "bits"], "left_anti"), ["bits"], distance)
 
     longer = cut_lineage(_by_longer_chain(members.join(large, ["start", "bits"], "left_semi"), rings))
@@ -175,7 +177,8 @@ def link_by_fingerprint(documents: DataFrame, id_column: str = "doc_id", text_co
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     prints = cut_lineage(texts.mapInArrow(partial(_fingerprints, size=shingle_words), f"id {kind}, print long"))
     distinct = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("least")))
-    linked = (connected_components(similar_fingerprints(distinct.select("print"), distance))
+    links = cut_lineage(similar_fingerprints(distinct.select("print"), distance))
+    linked = (connected_components(links)
               .withColumnRenamed("id", "print").join(distinct, "print"))
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     known = linked.select("print", "component").join(least, "component").select("print", "component_id")
