@@ -84,7 +84,10 @@ def half_up(value: Column, places: int) -> Column:
 
 
 def valid_json(body: Column) -> Column:
-    """Whether the whole body is one JSON value. Reading it by a schema cannot tell: broken text
-    gives an empty record there, and text after a complete value is ignored. As the element of a
-    surrounding array, a value with further text behind it no longer parses."""
-    return F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}"))).isNotNull()
+    """Whether the whole body is exactly one JSON value. Reading it by a schema cannot tell: broken text
+    gives an empty record there, and text after a complete value is ignored. As the content of a
+    surrounding array, a value with further text behind it no longer parses, an empty body gives
+    no element, and several values give more than one."""
+    inside = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}")))
+    return (F.try_variant_get(inside, "$.body[0]", "variant").isNotNull()
+            & F.try_variant_get(inside, "$.body[1]", "variant").isNull())

@@ -47,7 +47,7 @@ class Dashboards:
         views of the session."""
         for name in VIEW_NAMES:
             getattr(self, name)().createOrReplaceTempView(name)
-        if isinstance(self.mart, PublishedMart) and "catalog_index" in self.mart.paths:
+        if isinstance(self.mart, PublishedMart) and "catalog_index" in self.mart.state.folders:
             self.mart.catalog_index.createOrReplaceTempView("catalog_index")
 
 

@@ -113,11 +113,9 @@ class PublishedMart:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.paths = (Warehouse(spark, location).manifest() or {}).get("tables") or {}
+        self.state = Warehouse(spark, location).state()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in self.TABLES:
             raise AttributeError(name)
-        if name not in self.paths:
-            raise KeyError(f"table {name} has not been published")
-        return self.spark.read.parquet(self.paths[name])
+        return self.state.table(name)

@@ -1,36 +1,35 @@
 """Refreshing the warehouse from the fetch logs of the three feeds.
 
-:func:`advance` applies a batch of new fetch attempts of one feed to a stored state
-(raw table, dimensions, fact) and returns the new state plus one report row per attempt.
-It is exact for any split of the log into batches, so the same function serves a full
-refresh (empty state, whole log), an incremental refresh (stored state, attempts after a
-time), a resumed refresh and each micro-batch of a stream.
-
-Within a batch the attempts of a slice are ordered by (fetched_at, body_id); a stored
-raw row counts as written by its own (earlier) load, so it stays valid until the first
-new successful load of its slice. Only keys whose slices were touched are recomputed;
-every other fact row is carried over unchanged.
+:func:`advance` applies a batch of new fetch attempts of one feed to a stored state and returns
+what to add to it, plus one report row per attempt. Raw rows are never changed: each names
+the load that wrote it, and a small table of all loads tells during which interval a load held its
+slice. An attempt that arrives after later ones of its slice therefore takes its place in the
+history by itself. Mart rows are recomputed only for keys of the slices that were loaded.
+
+The outcome does not depend on how the log is split into batches, nor on their order, so the same
+function serves a full refresh (empty state, whole log), an incremental refresh, a resumed refresh
+and each micro-batch of a stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.cleaning import clean_place_name, growing_season
 from agrolens.functions.plan import cut_lineage
 from agrolens.operators import mart
-from agrolens.operators.timeline import end_marker, is_current, last_present, load_order
+from agrolens.operators.timeline import is_current, last_present, with_validity
 from agrolens.schemas import MEASURE
 from agrolens.sources import price_feed, production_feed, weather_feed
 
 FEEDS = ("production", "weather", "prices")
 
 # Columns of the stored raw tables: the published raw columns plus the load that wrote
-# each row (slice, body_id, fetched_at) and its load time.
+# each row (slice, body_id, fetched_at) and its load time. Rows of replaced loads stay.
 STORED_RAW = {
     "production": ["requested_year", "batch_id", "body_id", "fetched_at",
                    *production_feed.RAW_COLUMNS, "value_text", "ingested_at"],
@@ -42,17 +41,42 @@ SLICES = {"production": production_feed.SLICE, "weather": weather_feed.SLICE,
 FACTS = {"production": "fact_production", "weather": "fact_season_weather",
          "prices": "fact_monthly_price"}
 RAWS = {"production": "raw_production", "weather": "raw_weather", "prices": "raw_prices"}
+LOADS = {"production": "loads_production", "weather": "loads_weather", "prices": "loads_prices"}
 REPORT_COLUMNS = ["feed", "body_id", "slice", "outcome", "rows_loaded"]
 
 
-@dataclass
+@dataclass(frozen=True)
 class MartState:
-    """Tables of the warehouse; a missing table is ``None``."""
+    """One version of the warehouse: the folders of each table, read when they are asked for."""
 
-    tables: dict[str, DataFrame | None] = field(default_factory=dict)
+    spark: SparkSession
+    folders: dict[str, list[str]]
 
     def get(self, name: str) -> DataFrame | None:
-        return self.tables.get(name)
+        """The table as it is stored, or ``None``."""
+        return self.spark.read.parquet(*self.folders[name]) if self.folders.get(name) else None
+
+    def table(self, name: str) -> DataFrame:
+        """A published table; of a raw table the rows that no later load has replaced."""
+        if not self.folders.get(name):
+            raise KeyError(f"table {name} has not been published")
+        feed = next((feed for feed, raw in RAWS.items() if raw == name), None)
+        return self.current_rows(feed) if feed else self.get(name)
+
+    def raw_rows(self, feed: str) -> DataFrame:
+        """Rows of every load with the interval in which they were part of the raw table."""
+        return dated_rows(feed, self.get(RAWS[feed]), self.get(LOADS[feed]))
+
+    def current_rows(self, feed: str) -> DataFrame:
+        """The raw table as the latest loads of all slices leave it."""
+        return self.raw_rows(feed).where(is_current()).select(*STORED_RAW[feed])
+
+
+def dated_rows(feed: str, rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add ``loaded_at`` and ``valid_until`` to raw rows from the table of successful loads."""
+    intervals = with_validity(loads.withColumn("ok", F.lit(True)), SLICES[feed]).select(
+        *SLICES[feed], "body_id", "loaded_at", "valid_until")
+    return rows.join(intervals, [*SLICES[feed], "body_id"])
 
 
 def _slice_text(feed: str) -> F.Column:
@@ -113,28 +137,26 @@ def _keyed(feed: str, rows: DataFrame) -> tuple[DataFrame, list[str], list[F.Col
     ]
 
 
-def _recompute(stored: DataFrame | None, rows: DataFrame, touched_rows: DataFrame | None,
-               key: list[str], aggs: list[F.Column]) -> DataFrame:
-    """Latest-presence aggregate for the touched keys; other stored rows carried over."""
-    if stored is None or touched_rows is None:
-        return last_present(rows, key, aggs)
-    touched = touched_rows.select(*key).distinct()
-    fresh = last_present(rows.join(touched, key, "left_semi"), key, aggs)
-    return stored.join(touched, key, "left_anti").unionByName(fresh)
-
-
 @dataclass
-class StepResult:
-    state: MartState
+class Changes:
+    """What a batch of attempts adds to the warehouse: rows to append, and mart rows that replace those
+    with the same key."""
+
+    appended: dict[str, DataFrame]
+    upserted: dict[str, DataFrame]
     report: DataFrame
-    changed: list[str]
+
+
+def _of_touched(rows: DataFrame, touched: DataFrame | None, key: list[str]) -> DataFrame:
+    """The rows whose key the touched slices ever held; all rows when every slice is new."""
+    return rows if touched is None else rows.join(touched.select(*key).distinct(), key, "left_semi")
 
 
 def advance(feed: str, state: MartState, bodies: DataFrame, load_time: dt.datetime,
             series: DataFrame | None = None,
             first_year: int = price_feed.DEFAULT_FIRST_YEAR,
-            check: bool = True) -> StepResult:
-    """Apply the fetch attempts in ``bodies`` (all later than the stored state) to ``state``.
+            check: bool = True) -> Changes:
+    """Apply the fetch attempts in ``bodies``, none of which ``state`` knows, in their place.
 
     Raises :class:`~agrolens.operators.mart.LoadRejected` when a rule that must stop the
     load is broken: two names for one code after some load (production), a weather
@@ -145,55 +167,42 @@ def advance(feed: str, state: MartState, bodies: DataFrame, load_time: dt.dateti
     # Parse the batch once: the attempts with their parsed payloads are written to the
     # shared folder, and every table of the step is derived from that copy.
     timeline = cut_lineage(timeline_of(feed, bodies, series, first_year))
-    new_rows = rows_of(feed, timeline).withColumn("ingested_at", F.lit(load_time).cast("timestamp"))
-    stored_raw = state.get(RAWS[feed])
-
-    if stored_raw is None:
-        all_rows, touched_rows = new_rows, None
+    # A repeated attempt ends where it begins, so it adds nothing.
+    loaded = timeline.where("ok AND valid_until > loaded_at")
+    new_loads = loaded.select(*slice_cols, "body_id", "fetched_at")
+    new_rows = cut_lineage(rows_of(feed, loaded).withColumn("ingested_at", F.lit(load_time).cast("timestamp"))
+                           .select(*STORED_RAW[feed]))
+    if state.get(RAWS[feed]) is None:
+        all_rows, touched = dated_rows(feed, new_rows, new_loads), None
     else:
-        # One row per touched slice; adaptive execution broadcasts it at run time when
-        # its measured size is small, else the join stays a sort-merge join.
-        replaced = timeline.where("ok").groupBy(*slice_cols).agg(F.min("loaded_at").alias("_replaced_at"))
-        stored_rows = (stored_raw.join(replaced, slice_cols, "left")
-                       .withColumn("loaded_at", load_order())
-                       .withColumn("valid_until", F.coalesce("_replaced_at", end_marker()))
-                       .drop("_replaced_at"))
-        all_rows = stored_rows.unionByName(new_rows, allowMissingColumns=True)
-        touched_rows = all_rows.join(replaced.select(*slice_cols), slice_cols, "left_semi")
-
-    tables = dict(state.tables)
-    keyed_all, key, aggs = _keyed(feed, all_rows)
-    keyed_touched = None if touched_rows is None else _keyed(feed, touched_rows)[0]
+        all_rows = dated_rows(feed, state.get(RAWS[feed]).unionByName(new_rows),
+                              state.get(LOADS[feed]).unionByName(new_loads))
+        touched = all_rows.join(new_loads.select(*slice_cols).distinct(), slice_cols, "left_semi")
 
+    upserted = {}
     if feed == "production":
         if check:
-            suspects = all_rows if touched_rows is None else all_rows.join(
-                touched_rows.select("municipality_id").distinct(), "municipality_id", "left_semi")
+            suspects = _of_touched(all_rows, touched, ["municipality_id"])
             mart.require_no_rows(mart.name_conflicts(suspects),
                                  "two names for one code in raw production")
-        muni_names = (all_rows.where(F.col("municipality_id").isNotNull())
-                      .withColumn("municipality", clean_place_name(F.col("municipality")))
-                      .where(F.col("municipality").isNotNull()))
-        crop_names = all_rows.where(F.col("crop_id").isNotNull() & F.col("crop").isNotNull())
-        stored_muni = state.get("dim_municipality")
-        muni = _recompute(None if stored_muni is None else stored_muni.drop("state"), muni_names,
-                          None if touched_rows is None else touched_rows.where(F.col("municipality_id").isNotNull()),
-                          ["municipality_id"], [F.max("municipality").alias("municipality")])
-        if stored_muni is None:
-            muni = muni.withColumn("state", F.lit(mart.DEFAULT_STATE))
+        named = (all_rows.where(F.col("municipality_id").isNotNull())
+                 .withColumn("municipality", clean_place_name(F.col("municipality")))
+                 .where(F.col("municipality").isNotNull()))
+        names = last_present(_of_touched(named, touched, ["municipality_id"]), ["municipality_id"],
+                             [F.max("municipality").alias("municipality")])
+        stored = state.get("dim_municipality")
+        if stored is None:
+            upserted["dim_municipality"] = names.withColumn("state", F.lit(mart.DEFAULT_STATE))
         else:
-            muni = (muni.join(stored_muni.select("municipality_id", F.col("state").alias("_s")),
-                              "municipality_id", "left")
-                    .withColumn("state", F.coalesce("_s", F.lit(mart.DEFAULT_STATE))).drop("_s"))
-        tables["dim_municipality"] = muni
-        tables["dim_crop"] = _recompute(
-            state.get("dim_crop"), crop_names,
-            None if touched_rows is None else touched_rows.where(F.col("crop_id").isNotNull()),
-            ["crop_id"], [F.max("crop").alias("crop")])
+            upserted["dim_municipality"] = names.join(stored.select("municipality_id", "state"), "municipality_id",
+                                                      "left").fillna({"state": mart.DEFAULT_STATE})
+        crops = all_rows.where(F.col("crop_id").isNotNull() & F.col("crop").isNotNull())
+        upserted["dim_crop"] = last_present(_of_touched(crops, touched, ["crop_id"]), ["crop_id"],
+                                            [F.max("crop").alias("crop")])
     elif check:
         if feed == "weather":
             dim = state.get("dim_municipality")
-            codes = timeline.where("ok").select("municipality_id").distinct()
+            codes = new_loads.select("municipality_id").distinct()
             orphans = codes if dim is None else codes.join(dim, "municipality_id", "left_anti")
             mart.require_no_rows(orphans, "weather load for a municipality without a dimension row")
         else:
@@ -202,7 +211,8 @@ def advance(feed: str, state: MartState, bodies: DataFrame, load_time: dt.dateti
             orphans = codes if dim is None else codes.join(dim, "crop_id", "left_anti")
             mart.require_no_rows(orphans, "price load for a crop without a dimension row")
 
-    tables[FACTS[feed]] = _recompute(state.get(FACTS[feed]), keyed_all, keyed_touched, key, aggs)
-    tables[RAWS[feed]] = all_rows.where(is_current()).select(*STORED_RAW[feed])
-    changed = [RAWS[feed], FACTS[feed]] + (["dim_municipality", "dim_crop"] if feed == "production" else [])
-    return StepResult(MartState(tables), report_rows(feed, timeline), changed)
+    keyed, key, aggs = _keyed(feed, all_rows)
+    if touched is not None:
+        touched = _keyed(feed, touched)[0]
+    upserted[FACTS[feed]] = last_present(_of_touched(keyed, touched, key), key, aggs)
+    return Changes({RAWS[feed]: new_rows, LOADS[feed]: new_loads}, upserted, report_rows(feed, timeline))

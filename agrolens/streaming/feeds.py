@@ -3,12 +3,10 @@
 The three bodies tables are read as file streams, brought to one row shape and unioned,
 so one ``foreachBatch`` writer applies each micro-batch to the warehouse: production
 attempts first, then weather, then prices, each through the same exact, committed step
-as the batch refresh. The warehouse manifest records the last committed attempt of every
-feed, so a micro-batch replayed after a restart applies only what was not committed.
+as the batch refresh. The warehouse records every committed attempt, so a micro-batch replayed after a restart applies only what was not committed.
 
 Files may arrive in any order. All files that wait at the start of a micro-batch are applied
-together, in the order of their attempts. When an attempt arrives after a later one of its feed
-was committed, the logs are replayed from the start and the outcome replaces the tables.
+together, and an attempt that arrives after a later one takes its place in the history of its slice.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from agrolens.plans.warehouse import Warehouse
 from agrolens.session import new_work_dir
 from agrolens.sources import price_feed
-from agrolens.sources.tables import Inputs, read_table
+from agrolens.sources.tables import read_table
 from agrolens.streaming.requests import read_stream
 
 COLUMNS = {
@@ -61,9 +59,6 @@ def stream_feed_loads(spark: SparkSession, root: str, location: str | None = Non
         batch = batch.persist()
         try:
             arrived = {feed: batch.where(F.col("feed") == feed).select(*COLUMNS[feed]) for feed in TABLE}
-            if any(not warehouse.overtaken(bodies, feed).isEmpty() for feed, bodies in arrived.items()):
-                warehouse.replay(Inputs(spark, root), first_year)
-                return
             for feed, bodies in arrived.items():
                 warehouse.apply(feed, warehouse.pending(bodies, feed), series if feed == "prices" else None, first_year)
         finally:

@@ -5,8 +5,8 @@ import pytest
 
 from agrolens.sources import price_feed, production_feed, weather_feed
 
-# Made up for the test: truncated, a web page, plain text, and text after a complete value.
-BROKEN = ["<html>busy</html>", "not json", '{"daily": {"time": ["2012-01-01', '{"value": []} trailing', "[{}] trailing"]
+# Made up for the test: truncated, a web page, plain text, text after a complete value, nothing, and several values.
+BROKEN = ["", " \n", "1,2", "{},{}", "[],", "<html>busy</html>", "not json", '{"daily": {"time": ["2012-01-01', '{"value": []} trailing', "[{}] trailing"]
 
 
 def _feed(spark, name, good):
