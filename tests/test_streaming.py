@@ -95,6 +95,13 @@ def test_request_streams_keep_every_event_of_interleaved_files(spark, tmp_path):
     assert len({(r.window_start, r.service) for r in counts}) == len(counts)
 
 
+def test_quota_stream_decides_interleaved_files_like_the_batch(spark, tmp_path):
+    df = interleave(tmp_path / "edge_requests.parquet", f"{ROOT}/edge_requests.parquet", 3)
+    got = rs.sliding_quota_stream(spark, str(tmp_path), location=str(tmp_path / "job"), limit=3).collect()
+    assert len(got) == df["event_id"].nunique()
+    assert {r.event_id: r.decision for r in got} == reference(df, limit=3)
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_feed_stream_applies_attempts_that_arrive_after_later_ones(spark, tmp_path, files_per_batch):
     from agrolens.plans import mart_jobs
