@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -39,27 +40,42 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-#: Elements without main text, and words in class, id or role that mark such parts unless an article
-#: or main element lies inside.
+#: Elements without main text, and names in class, id or role that mark such parts unless an article
+#: or main element lies inside. A compound name counts when nothing but a place is added, as in
+#: "sidebar-left"; "has-sidebar" or "share-prices" say something else.
 DROPPED = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent disclaimer footer menu nav navbar navigation newsletter notice notices popup "
     "promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
+PLACES = frozenset("area bar block bottom box center container content footer head header inner left list main outer "
+                   "page right section site top wrap wrapper".split())
+COMMENTS = frozenset("comment comments reply replies".split())
 MAIN = frozenset(("article", "main"))
+#: Text of an article whatever its class.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Blocks that are text of the article even if other pages repeat them.
 ARTICLE_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr table ul ol dl figure figcaption".split())
 
 
 class Element:
-    __slots__ = ("tag", "start", "end", "first", "last", "dropped", "by_name", "in_main", "holds_main")
+    __slots__ = ("tag", "start", "end", "first", "last", "dropped", "by_name", "in_main", "holds_main", "comments")
 
     def __init__(self, tag: str, start: int, first: int, dropped: bool, by_name: bool, in_main: bool):
         self.tag, self.start, self.first, self.in_main = tag, start, first, in_main
         self.dropped, self.by_name = dropped or by_name, by_name and not dropped
         self.end = self.last = 0
-        self.holds_main = False
+        self.holds_main = self.comments = False
+
+
+def _marks(names: set[str], parts: frozenset[str]) -> bool:
+    """Whether one of the names consists of ``parts`` and places."""
+    for name in names:
+        words = {word for word in re.split(r"[_-]+", name) if word and not word.isdigit()}
+        if words & parts and words <= parts | PLACES:
+            return True
+    return False
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
@@ -105,12 +121,14 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
             if stack[depth].tag not in CLOSED_BY_BLOCK and tag not in SIBLINGS or stack[depth].tag in (
                     "ul", "ol", "dl", "table", "select"):
                 break
-        names = _NAMES.findall(token["attributes"]) if token["attributes"] else ()
-        in_main = tag in MAIN or bool(stack) and stack[-1].in_main
+        names = {name for found in _NAMES.findall(token["attributes"] or "") for name in "".join(found).lower().split()}
+        inside = bool(stack) and stack[-1].in_main
+        in_main = tag in MAIN or inside
         dropped = tag in DROPPED or tag == "header" and not in_main
-        by_name = tag not in ("html", "body", "main") and any(
-            word in DROPPED_NAMES for name in names for word in re.split(r"[\s_-]+", "".join(name).lower()))
+        by_name = bool(names) and tag not in ("html", "body", "main") and not (inside and tag in PARAGRAPHS) and _marks(
+            names, COMMENTS if tag == "article" else DROPPED_NAMES)
         element = Element(tag, start, len(texts), dropped, by_name, in_main)
+        element.comments = by_name and _marks(names, COMMENTS)
         if tag in MAIN and not element.dropped:
             # A wrapper can be named after another of its parts, as in "has-sidebar".
             for outer in reversed(stack):
@@ -134,19 +152,34 @@ def subtree_hash(page: str, element: Element) -> int:
     return xxhash.xxh64_intdigest(page[element.start : element.end]) - (1 << 63)
 
 
-def main_text(page: str | None, template: set[int]) -> str:
-    """Blocks of the main text in page order, one a line. A page that has an article or main
-    element gives the text within; another page gives that of its whole body."""
-    if not page:
-        return ""
-    elements, texts = parse(page)
+def _without_marked_parts(elements: list[Element], texts: list[tuple[int, str | None]]) -> bytearray:
+    """Which texts belong to the main text as far as the markup tells. A page that has an article or
+    main element gives the text within; another page gives that of its whole body. There, a part that holds
+    over half of the text stays whatever its name, unless it holds comments."""
     has_main = any(element.tag in MAIN and not element.dropped for element in elements)
     keep = bytearray(len(texts)) if has_main else bytearray(b"\x01") * len(texts)
     for element in elements:
         if has_main and element.tag in MAIN:
             keep[element.first : element.last] = b"\x01" * (element.last - element.first)
     for element in elements:
-        if element.dropped or template and _may_be_template(element) and subtree_hash(page, element) in template:
+        if element.dropped and not element.by_name:
+            keep[element.first : element.last] = bytes(element.last - element.first)
+    sizes = [0, *accumulate(len(text.strip()) if kept and text else 0 for kept, (_, text) in zip(keep, texts))]
+    for element in elements:
+        most = not has_main and not element.comments and 2 * (sizes[element.last] - sizes[element.first]) > sizes[-1]
+        if element.dropped and element.by_name and not most:
+            keep[element.first : element.last] = bytes(element.last - element.first)
+    return keep
+
+
+def main_text(page: str | None, template: set[int]) -> str:
+    """Blocks of the main text in page order, one a line, without the subtrees of ``template``."""
+    if not page:
+        return ""
+    elements, texts = parse(page)
+    keep = _without_marked_parts(elements, texts)
+    for element in elements if template else ():
+        if _may_be_template(element) and subtree_hash(page, element) in template:
             keep[element.first : element.last] = bytes(element.last - element.first)
     blocks: list[list[str]] = [[]]
     for kept, (_, text) in zip(keep, texts):
@@ -159,16 +192,23 @@ def main_text(page: str | None, template: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def possible_templates(page: str) -> set[int]:
+    """Hashes of the subtrees that hold main text and would take it away."""
+    elements, texts = parse(page)
+    keep = _without_marked_parts(elements, texts)
+    filled = [0, *accumulate(bool(kept and text and text.strip()) for kept, (_, text) in zip(keep, texts))]
+    return {subtree_hash(page, element) for element in elements
+            if _may_be_template(element) and filled[element.last] > filled[element.first]}
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, keys, subtrees = [], [], []
         for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "page"))):
-            if page:
-                own = {subtree_hash(page, element) for element in parse(page)[0]
-                       if not element.dropped and _may_be_template(element)}
-                hosts += [host] * len(own)
-                keys += [key] * len(own)
-                subtrees += own
+            own = possible_templates(page) if page else ()
+            hosts += [host] * len(own)
+            keys += [key] * len(own)
+            subtrees += own
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()),
                                           pa.array(subtrees, pa.int64())], ["host", "key", "subtree"])
 

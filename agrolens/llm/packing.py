@@ -24,8 +24,9 @@ from agrolens.functions.plan import cut_lineage
 from agrolens.session import ship_package
 
 END_OF_DOCUMENT = 2
-#: Chunks of text whose ids a worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 1_000_000
+#: Memory for chunks of text and their ids that a worker fills before it forgets those not used since the
+#: last time, and what one takes besides its characters and ids.
+REMEMBERED_BYTES, CHUNK_BYTES = 64_000_000, 200
 
 
 @dataclass(frozen=True)
@@ -52,37 +53,66 @@ class _Chunks(dict):
     """Ids of text chunks as little-endian 32-bit bytes, tokenised once per worker."""
 
     def __init__(self, tokenizer, before: str):
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.size, self.older = tokenizer, before, 0, {}
+        self.opens = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+        for token, number in tokenizer.get_vocab().items():
+            self.opens[number] = token.startswith("\u0120")  # how a byte-level vocabulary writes a space
+
+    def _encoded(self, chunks: list[str]) -> Iterator[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([self.before + chunk for chunk in chunks], add_special_tokens=False)
+        return (np.array(e.ids, "<u4").tobytes() for e in encoded)
+
+    def _encoded_together(self, chunks: list[str]) -> Iterator[bytes]:
+        """One call for all chunks, each with a space before it, at which the ids are cut apart again."""
+        text = "".join([" " + chunk for chunk in chunks])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
+        data = ids.tobytes()
+        if len(cuts) != len(chunks) + 1:
+            return self._encoded(chunks)
+        return (data[begin:end] for begin, end in zip(cuts, cuts[1:]))
 
     def learn(self, chunks: set[str]) -> None:
-        if len(self) > REMEMBERED_CHUNKS:
+        if self.size > REMEMBERED_BYTES:
+            self.older, self.size = dict(self), 0
             self.clear()
         new = [chunk for chunk in chunks if chunk not in self]
-        encoded = self.tokenizer.encode_batch_fast([self.before + chunk for chunk in new], add_special_tokens=False)
-        self.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(new, encoded))
+        self.update((chunk, self.older[chunk]) for chunk in new if chunk in self.older)
+        unknown = [chunk for chunk in new if chunk not in self.older]
+        joinable = [chunk for chunk in unknown if self.before and chunk and not chunk[-1].isspace()]
+        if joinable:
+            self.update(zip(joinable, self._encoded_together(joinable)))
+        if len(joinable) < len(unknown):
+            single = [chunk for chunk in unknown if chunk not in self]
+            self.update(zip(single, self._encoded(single)))
+        self.size += sum(map(len, new)) * 4 + CHUNK_BYTES * len(new)
 
 
-_known: dict[str, tuple[_Chunks, _Chunks]] = {}
+_known: dict[str, tuple[_Chunks, _Chunks, list[str]]] = {}
 
 
-def _tokenizer(path: str) -> tuple[_Chunks, _Chunks]:
-    """Remembered ids of chunks as they are, and of chunks that a space precedes."""
+def _tokenizer(path: str) -> tuple[_Chunks, _Chunks, list[str]]:
+    """Remembered ids of chunks as they are, and of chunks that a space precedes; and the texts that the
+    tokenizer reads as one special token."""
     if path not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        _known[path] = _Chunks(tokenizer, ""), _Chunks(tokenizer, " ")
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        _known[path] = _Chunks(tokenizer, ""), _Chunks(tokenizer, " "), special
     return _known[path]
 
 
-def _cut(text: str) -> tuple[list[str], list[str]]:
-    """Chunks as they are, then chunks without the space that precedes each.
+def _cut(text: str, special: list[str]) -> tuple[list[str], list[str]]:
+    """Chunks as they are, then chunks without the space that precedes each. A text with a special
+    token stays whole.
 
     A byte-level tokenizer starts a new token at every space after a visible character, so the
     ids of the chunks, joined, are the ids of the text.
     """
+    if any(token in text for token in special):
+        return [text], []
     if _WIDE_SPACE.search(text):
         return _BEFORE_SPACE.split(text), []
     first, *rest = text.split(" ")
@@ -91,10 +121,10 @@ def _cut(text: str) -> tuple[list[str], list[str]]:
 
 def token_bytes(texts: list[str | None], tokenizer_path: str) -> Iterator[bytes]:
     """For each text its ids, then the end mark, as little-endian unsigned 32-bit integers."""
-    plain, spaced = _tokenizer(tokenizer_path)
+    plain, spaced, special = _tokenizer(tokenizer_path)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     for begin in range(0, len(texts), 256):
-        split = [_cut(text or "") for text in texts[begin : begin + 256]]
+        split = [_cut(text or "", special) for text in texts[begin : begin + 256]]
         plain.learn(set().union(*(first for first, _ in split)))
         spaced.learn(set().union(*(rest for _, rest in split)))
         for first, rest in split:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,10 @@ def strong_spans(text: str) -> dict[str, list[Span]]:
 
 
 def _near(spans: list[Span], others: list[Span]) -> list[Span]:
-    """The spans that lie within SCOPE_CHARS of any of ``others``; both are in order of start."""
-    starts, ends = [start for start, _ in others], [end for _, end in others]
+    """The spans that lie within SCOPE_CHARS of any of ``others``, which are in order of start."""
+    starts = [start for start, _ in others]
+    # Spans of different kinds may contain each other, so ends are not in order; their maximum so far is.
+    ends = list(accumulate((end for _, end in others), max))
     return [(start, end) for start, end in spans
             if bisect_right(starts, end + SCOPE_CHARS) > bisect_left(ends, start - SCOPE_CHARS)]
 

@@ -32,7 +32,7 @@ DISCOUNT = 0.75
 CALIBRATION_PART = 5
 CALIBRATION_DOCUMENTS = 10_000
 #: Words scored by a worker before it forgets them.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 400_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 TOP_WORDS = 3
