@@ -148,6 +148,35 @@ def dry_spells(raw_weather: DataFrame, threshold_mm: float = 1.0) -> DataFrame:
                     F.col("_b.start").alias("spell_start")))
 
 
+def season_water_deficit(raw_weather: DataFrame, capacity_mm: int = 100) -> DataFrame:
+    """Water that crops lacked in each growing season, from a daily balance of the soil.
+
+    A season starts with full soil. Rain fills it up to ``capacity_mm`` after the day's evapotranspiration
+    has been taken from it; what the soil cannot give is the day's deficit. Missing dates are
+    skipped, and nulls count as zero. A season has at most 183 dates, so each is one short array.
+    """
+    amount, available_type = "decimal(28,6)", "decimal(29,6)"
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast(amount).alias(column)
+    days = (raw_weather.withColumn("season", growing_season(F.col("date")))
+            .where(F.col("season").isNotNull() & F.col("municipality_id").isNotNull())
+            .groupBy("municipality_id", "season", "date").agg(total("rain_mm"), total("et0_mm")))
+    balance = lambda soil, deficit, dry: F.struct(soil.cast(amount).alias("soil"), deficit.cast(amount).alias("deficit"),
+                                                  dry.cast("int").alias("days"))
+
+    def next_day(state, day):
+        available = state["soil"] + day["rain_mm"]
+        used = F.least(available, day["et0_mm"].cast(available_type))
+        missing = day["et0_mm"] - used
+        return balance(F.least(F.lit(capacity_mm).cast(available_type), (available - used).cast(available_type)),
+                       state["deficit"] + missing, state["days"] + F.when(missing > 0, 1).otherwise(0))
+
+    in_order = F.array_sort(F.collect_list(F.struct("date", "rain_mm", "et0_mm")))
+    return (days.groupBy("municipality_id", "season").agg(in_order.alias("days"))
+            .withColumn("end", F.aggregate("days", balance(F.lit(capacity_mm), F.lit(0), F.lit(0)), next_day))
+            .select("municipality_id", "season", F.col("end.deficit").alias("deficit_mm"),
+                    F.col("end.days").alias("deficit_days")))
+
+
 def yield_percentiles_approx(fact_production: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles (Greenwald-Khanna sketches merged
     across partitions; rank error at most n / accuracy)."""

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrolens.operators import analytics, forecast, indicators, quality
+from agrolens.operators import analytics, forecast, indicators, neighbours, quality
 from agrolens.plans.model import Mart, PublishedMart
+from agrolens.sources.tables import read_table
 
 VIEW_NAMES = ("production_view", "season_weather_view", "monthly_price_view", "rain_vs_yield",
               "revenue_per_hectare", "price_seasonality")
@@ -180,3 +181,13 @@ def rain_anomaly_alerts(spark: SparkSession, root: str, location: str | None = N
 
 def price_outlier_alerts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     return forecast.price_outlier_alerts(open_mart(spark, root, location).fact_monthly_price)
+
+
+def season_water_deficit(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return analytics.season_water_deficit(open_mart(spark, root, location).raw_weather)
+
+
+def neighbour_rain_check(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Each site's season rain against its five nearest sites."""
+    return neighbours.neighbour_rain_check(read_table(spark, root, "weather_sites"),
+                                           open_mart(spark, root, location).fact_season_weather)

@@ -2,15 +2,14 @@
 
 A request table is spread over tasks; each task builds its transport once and performs
 its requests in order, recording the HTTP status, the body (null on an error status or a
-failed call) and the fetch time. Transports are pluggable: :class:`HttpTransport` calls
-the public feeds with a timeout, :class:`FileTransport` answers from saved bodies.
+failed call) and the fetch time. Transports are pluggable; :class:`HttpTransport` calls
+the public feeds with a timeout. :func:`fetch_saved` answers the same requests from a table of
+saved responses instead, to load a feed again without calling it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -39,24 +38,6 @@ class HttpTransport:
             return 0, None
 
 
-def url_key(url: str) -> str:
-    return hashlib.sha256(url.encode("utf-8")).hexdigest()
-
-
-class FileTransport:
-    """Answers a URL from ``<folder>/<sha256 of the url>.json``; a missing file is a 404."""
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def get(self, url: str) -> tuple[int, str | None]:
-        path = os.path.join(self.folder, url_key(url) + ".json")
-        if not os.path.exists(path):
-            return 404, None
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
-
-
 def _run(transport_factory: Callable[[], object]):
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
@@ -80,6 +61,16 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], object], tasks: i
             .mapInPandas(_run(transport_factory), FETCHED_SCHEMA))
 
 
+def fetch_saved(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answer every request (request_id, url) from the latest of the saved ``responses`` (url, body,
+    fetched_at) of its address, in the form of :func:`fetch`. A request without one gets status 404."""
+    latest = responses.groupBy("url").agg(F.max_by(F.struct("body"), "fetched_at").alias("saved"))
+    found = F.col("saved").isNotNull()
+    return (requests.select("request_id", "url").join(latest, "url", "left")
+            .select("request_id", "url", F.current_timestamp().alias("fetched_at"),
+                    F.when(found, 200).otherwise(404).alias("http_status"), F.col("saved.body").alias("body")))
+
+
 def production_requests(slices: DataFrame, base: str, crops: list[int], variables: list[int]) -> DataFrame:
     """One request per (requested_year, batch_id)."""
     url = F.format_string(f"{base}/values/t/5457/n6/batch-%d/v/{','.join(map(str, variables))}/p/%d/c782/"
