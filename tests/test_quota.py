@@ -78,10 +78,19 @@ def test_sessions_split_at_full_gaps_across_buckets(spark):
     assert [got[i] for i in range(len(secs))] == [T0 + dt.timedelta(seconds=s) for s in starts]
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_random_bursts_match_reference_across_small_batches(spark, seed):
+def test_a_steady_key_below_the_limit_is_cut_into_many_segments(spark):
+    slots = spark.range(5000).selectExpr("'hot' AS _key", "id AS _slot", "IF(id BETWEEN 2000 AND 2500, 50L, 11L) AS _n")
+    found = quota.certain_segments(slots, limit=125).groupBy("_segment").agg(F.count("*").alias("slots")).collect()
+    # Each segment has about 1000 events, but for the crowded stretch, where nothing is certain.
+    assert len(found) > 45 and sorted(r.slots for r in found)[-2] < 200
+    assert max(found, key=lambda r: r.slots).slots > 500
+
+
+@pytest.mark.parametrize("seed, segment_events", [(0, 1000), (1, 1), (2, 7)])
+def test_random_bursts_match_reference_across_small_batches(spark, monkeypatch, seed, segment_events):
     import random
 
+    monkeypatch.setattr(quota, "SEGMENT_EVENTS", segment_events)
     rng = random.Random(seed)
     rows, t = [], 0.0
     for i in range(1500):
