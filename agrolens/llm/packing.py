@@ -26,7 +26,7 @@ from agrolens.session import ship_package
 END_OF_DOCUMENT = 2
 #: Memory for chunks of text and their ids that a worker fills before it forgets those not used since the
 #: last time, and what one takes besides its characters and ids.
-REMEMBERED_BYTES, CHUNK_BYTES = 64_000_000, 200
+REMEMBERED_BYTES, CHUNK_BYTES = 32_000_000, 200
 
 
 @dataclass(frozen=True)

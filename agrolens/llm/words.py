@@ -13,7 +13,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text hashed at a time; a longer text is hashed alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BYTE = np.arange(256)
 _BYTE[65:91] += 32
