@@ -151,3 +151,33 @@ def count_results(calls: DataFrame, prod_view: DataFrame, season_view: DataFrame
         F.col("k.event_id").alias("event_id"), F.col("k.tool").alias("tool"),
         F.when(F.col("k.ok"), F.lit("ok")).otherwise(F.lit("bad_arguments")).alias("status"),
         F.when(F.col("k.ok"), _capped(rows)).alias("result_rows"))
+
+
+def explain_unanswered(calls: DataFrame, results: DataFrame, prod_view: DataFrame, season_view: DataFrame,
+                       price_view: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Why valid calls found no rows, counted per tool and argument texts.
+
+    ``calls`` comes from :func:`parse_calls` and ``results`` from :func:`count_results`. A name is
+    unknown when it matches none in the view that the tool reads, in any year; when every name is
+    known, the data are missing.
+    """
+    empty = (calls.join(results.where("status = 'ok' AND result_rows = 0").select("event_id"), "event_id", "left_semi")
+             .groupBy("tool", "municipality", "crop").agg(F.count("*").alias("calls")))
+    views = {"production": prod_view, "season_rain": season_view, "prices": price_view, "revenue_per_hectare": revenue}
+
+    def known(column: str) -> DataFrame:
+        names = None
+        for tool, view in views.items():
+            if column in view.columns:
+                part = view.select(F.lit(tool).alias("tool"), F.col(column).alias("name")).distinct()
+                names = part if names is None else names.unionByName(part)
+        patterns = empty.where(F.col(column).isNotNull()).select(F.col(column).alias("text"))
+        return (match_patterns(patterns, names, "text", "name").join(names, "name")
+                .select("tool", F.col("text").alias(column), F.lit(True).alias(f"{column}_known")).distinct())
+
+    unknown = lambda column: F.col(column).isNotNull() & F.col(f"{column}_known").isNull()
+    return (empty.join(known("municipality"), ["tool", "municipality"], "left")
+            .join(known("crop"), ["tool", "crop"], "left")
+            .select("tool", "municipality", "crop",
+                    F.when(unknown("municipality"), "unknown_municipality").when(unknown("crop"), "unknown_crop")
+                    .otherwise("no_data").alias("reason"), "calls"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrolens.operators import analytics, forecast, indicators, neighbours, quality
+from agrolens.operators import analytics, earnings, forecast, indicators, neighbours, quality
 from agrolens.plans.model import Mart, PublishedMart
 from agrolens.sources.tables import read_table
 
@@ -191,3 +191,16 @@ def neighbour_rain_check(spark: SparkSession, root: str, location: str | None =
     """Each site's season rain against its five nearest sites."""
     return neighbours.neighbour_rain_check(read_table(spark, root, "weather_sites"),
                                            open_mart(spark, root, location).fact_season_weather)
+
+
+def revenue_change_drivers(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return earnings.revenue_change_drivers(_dash(spark, root, location).revenue_per_hectare())
+
+
+def revenue_seasonality(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    d = _dash(spark, root, location)
+    return earnings.revenue_seasonality(d.revenue_per_hectare(), d.price_seasonality(), d.mart.crop_codes)
+
+
+def crop_earnings_record(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return earnings.crop_earnings_record(_dash(spark, root, location).revenue_per_hectare())

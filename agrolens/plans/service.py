@@ -75,14 +75,25 @@ def client_sessions(spark: SparkSession, root: str) -> DataFrame:
     return request_log.client_sessions(_requests(spark, root))
 
 
-def replay_logged_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every admitted lookup call of the request log: event_id, tool, status, result_rows."""
+def _answered_calls(spark: SparkSession, root: str, location: str | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The admitted lookup calls, how many rows each returns, and the views that answer them."""
     req = _requests(spark, root)
     admitted = quota.tiered_quota(req).where(F.col("decision") == "admitted").select("event_id")
     calls = (quota.distinct_events(req).where(F.col("tool").isin(*logged_calls.TOOLS))
              .join(admitted, "event_id", "left_semi").select("event_id", "tool", "arguments"))
-    d = Dashboards(Mart(spark, root, materialize=True))
+    d = Dashboards(open_mart(spark, root, location) if location else Mart(spark, root, materialize=True))
     # The parsed calls feed six branches of the plan; stage them once.
     parsed = cut_lineage(logged_calls.parse_calls(calls))
-    return logged_calls.count_results(parsed, d.production_view(),
-                                      d.season_weather_view(), d.monthly_price_view(), d.revenue_per_hectare())
+    views = [d.production_view(), d.season_weather_view(), d.monthly_price_view(), d.revenue_per_hectare()]
+    return parsed, logged_calls.count_results(parsed, *views), views
+
+
+def replay_logged_calls(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Answer every admitted lookup call of the request log: event_id, tool, status, result_rows."""
+    return _answered_calls(spark, root, location)[1]
+
+
+def unanswered_lookups(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Why logged lookup calls found nothing: an unknown municipality, an unknown crop or no data."""
+    calls, results, views = _answered_calls(spark, root, location)
+    return logged_calls.explain_unanswered(calls, results, *views)
