@@ -1,177 +1,294 @@
 """Toxicity by class-conditional Kneser-Ney models of how words are spelled.
 
 Toxic expressions are few and inflected, so the models are over the bytes of a word: each byte
-is predicted from those before it, once as toxic and once as ordinary documents spell their
-words. Both models fall back to the same counts of contexts, so what neither has seen often
+is predicted from the up to six before it, once as toxic and once as ordinary documents spell
+their words. Both models fall back to the same counts of contexts, so what neither has seen often
 speaks for neither. A document is judged by the words whose toxic and ordinary log-likelihoods
-differ most and by the mean difference over its words, which does not depend on its length.
+differ most, and by the mean and the cubic mean of these differences over its distinct words, which
+do not depend on its length. The cubic mean rises with many words that are each slightly telling.
+
+The model is a table of all labelled words and grows with them. A byte's likelihood depends only
+on counts of the same two bytes before it, so Spark deals spellings by these two bytes, and each
+task works through them in blocks. Texts are not shuffled: a bit map of fixed size tells which of
+their words may matter, and only those are joined to the exact word differences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agrolens.functions.plan import cut_lineage
 from agrolens.llm.calibration import Calibration, sample_of_labels
-from agrolens.llm.words import mix
 from agrolens.session import ship_package
 
-#: Longest sequence of bytes that the models know, and how many sequences they keep: the most
-#: frequent ones of the whole labelled text. This bounds what the driver and each worker hold.
+#: Longest sequence of bytes that the models know, documents it must occur in, and discount.
 SEQUENCE_BYTES = 7
-SEQUENCES = 200_000
-#: Documents a sequence must occur in, absolute discount, and share of rows kept for calibration.
 LEAST_DOCUMENTS = 3
 DISCOUNT = 0.75
+#: Share of labelled rows kept for calibration, and how many of them for each label.
 CALIBRATION_PART = 5
 CALIBRATION_DOCUMENTS = 10_000
-#: Words scored by a worker before it forgets them.
+#: A word matters from this log-likelihood difference on; the largest few are measures of their own.
+TELLING = 1.0
+TOP_WORDS = 3
+MEASURES = TOP_WORDS + 2
+#: Bits of the map of telling words (8 MB), spellings worked on together, words remembered by a worker.
+MAP_BITS = 26
+BLOCK_ROWS = 1 << 19
 REMEMBERED_WORDS = 400_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-TOP_WORDS = 3
-_FACTORS = mix(np.arange(1, SEQUENCE_BYTES + 1, dtype=np.uint64)) | np.uint64(1)
-_BYTE_CODE = mix(np.arange(256, dtype=np.uint64) + np.uint64(1000))
+_LENGTH_BITS = 56
 
 
-def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words with a mark before and after each, the place of every byte in its
-    word, and the number of its word."""
-    raw = [b"\x02" + word.encode() + b"\x03" for word in words]
+def _low_bytes(n: int) -> int:
+    return (1 << 8 * n) - 1
+
+
+def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the words, and a mark after each: the number of its word, and the up to
+    seven bytes that end there, a mark before the word included, with their number on top."""
+    raw = [b"\x02" + word + b"\x03" for word in words]
     lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-    data = np.frombuffer(b"".join(raw), np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    return data, np.arange(len(data)) - np.repeat(starts, lengths), np.repeat(np.arange(len(raw)), lengths)
-
-
-def _sequences(data: np.ndarray) -> list[np.ndarray]:
-    """For each length the hashes of the sequences that end at each byte."""
-    codes, total, result = _BYTE_CODE[data], np.zeros(len(data), np.uint64), []
-    for k in range(SEQUENCE_BYTES):
-        total = total.copy()
-        total[k:] += codes[: len(data) - k] * _FACTORS[k]
-        result.append(mix(total + np.uint64(k)))
-    return result
+    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ending = data.copy()
+    for k in range(1, SEQUENCE_BYTES):
+        ending[k:] |= np.where(place[k:] >= k, data[:-k] << 8 * k, 0)
+    ending |= np.minimum(place + 1, SEQUENCE_BYTES) << _LENGTH_BITS
+    return np.repeat(np.arange(len(raw)), lengths)[place > 0], ending[place > 0]
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte sequences over a table of words (word, ordinary, toxic)."""
+def _spelled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the spellings in a table of labelled words (word, ordinary, toxic)."""
     for batch in batches:
-        data, place, number = _spelled(batch.column("word").to_pylist())
-        counts = np.stack([batch.column(c).to_numpy() for c in ("ordinary", "toxic")])[:, number]
-        sequences = _sequences(data)
-        for k in range(SEQUENCE_BYTES):
-            at = np.flatnonzero((place >= k) & (place > 0))
-            if not len(at):
-                continue
-            values, first, group = np.unique(sequences[k][at], return_index=True, return_inverse=True)
-            at_first = at[first]
-            none = np.zeros(len(values), np.uint64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(values), k, np.int32)), pa.array(values.view(np.int64)),
-                pa.array((sequences[k - 1][at_first - 1] if k else none).view(np.int64)),
-                pa.array((sequences[k - 1][at_first] if k else none).view(np.int64)),
-                *[pa.array(np.bincount(group, weights=c[at], minlength=len(values)).astype(np.int64)) for c in counts],
-            ], ["size", "sequence", "context", "ending", "ordinary", "toxic"])
-
-
-def kneser_ney_differences(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted sequence hashes, and for each how much likelier its last byte is in toxic words.
-
-    ``counts`` has a row for each sequence: size, sequence, context (all but the last byte),
-    ending (all but the first byte), ordinary, toxic.
+        number, endings = spell(batch.column("word").to_pylist())
+        values, group = np.unique(endings, return_inverse=True)
+        counts = [np.bincount(group, batch.column(c).to_numpy()[number], len(values)).astype(np.int64)
+                  for c in ("ordinary", "toxic")]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(values), pa.int64()), pa.array(values), *map(pa.array, counts)],
+                                         ["word", "ending", "ordinary", "toxic"])
+
+
+def _spelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spellings of words whose difference is wanted, with the hash of their word."""
+    for batch in batches:
+        number, endings = spell(batch.column("word").to_pylist())
+        none = pa.array(np.zeros(len(endings), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(batch.column("hash").to_numpy()[number]), pa.array(endings), none, none],
+                                         ["word", "ending", "ordinary", "toxic"])
+
+
+@dataclass(frozen=True)
+class Level:
+    """All known sequences of one length, in order, with what the models say of their last byte."""
+
+    sequences: np.ndarray
+    difference: np.ndarray
+    shared: np.ndarray
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each wanted sequence is, and whether it is known."""
+        if not len(self.sequences):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        at = np.minimum(np.searchsorted(self.sequences, wanted), len(self.sequences) - 1)
+        return at, self.sequences[at] == wanted
+
+
+def kneser_ney_level(sequences: np.ndarray, counts: tuple[np.ndarray, np.ndarray], continued: np.ndarray,
+                     size: int, shorter: Level | None) -> Level:
+    """Interpolate the sequences of ``size`` bytes with the ``shorter`` ones.
+
+    ``counts`` are those in ordinary and toxic words; ``continued`` tells how many known longer
+    sequences end in each, which is what the model shared by both classes counts.
     """
-    shared = {}
-    found = []
-    for size in range(SEQUENCE_BYTES):
-        own = counts[counts["size"] == size]
-        below = own.ending.map(shared).fillna(1 / 256).to_numpy(float) if size else np.full(len(own), 1 / 256)
-        likelihood = []
-        for kind in ("toxic", "ordinary"):
-            seen = own[kind].to_numpy(float)
-            of_context = own.groupby("context")[kind]
-            total = of_context.transform("sum").to_numpy(float)
-            kinds = (own[kind] > 0).groupby(own.context).transform("sum").to_numpy(float)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                likelihood.append(np.where(total > 0, (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * below)
-                                           / total, below))
-        found.append((own.sequence.to_numpy(np.int64), np.log(likelihood[0] / likelihood[1])))
-        # The shared model counts in how many longer sequences each one continues.
-        longer = counts[counts["size"] == size + 1].ending.value_counts()
-        continued = own.sequence.map(longer).fillna(1).to_numpy(float)
-        frame = pd.DataFrame({"context": own.context, "n": continued})
-        total = frame.groupby("context").n.transform("sum").to_numpy(float)
-        kinds = frame.groupby("context").n.transform("count").to_numpy(float)
-        value = (np.maximum(continued - DISCOUNT, 0) + DISCOUNT * kinds * below) / total
-        shared = dict(zip(own.sequence.tolist(), value.tolist()))
-    sequences = np.concatenate([f[0] for f in found])
-    order = np.argsort(sequences)
-    return sequences[order], np.concatenate([f[1] for f in found])[order]
-
-
-class WordScorer:
-    """Log-likelihood difference of words, remembered within a worker."""
-
-    def __init__(self, sequences: np.ndarray, differences: np.ndarray):
-        self.sequences, self.differences, self.known = sequences, differences, {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        if not new:
-            return
-        data, place, number = _spelled(new)
-        value = np.zeros(len(data))
-        hashes = _sequences(data)
-        open_at = np.flatnonzero(place > 0)
-        for k in reversed(range(SEQUENCE_BYTES)):
-            if not len(open_at) or not len(self.sequences):
-                break
-            able = open_at[place[open_at] >= k]
-            wanted = hashes[k][able].view(np.int64)
-            at = np.minimum(np.searchsorted(self.sequences, wanted), len(self.sequences) - 1)
-            hit = self.sequences[at] == wanted
-            value[able[hit]] = self.differences[at[hit]]
-            open_at = np.setdiff1d(open_at, able[hit], assume_unique=True)
-        self.known.update(zip(new, np.bincount(number, weights=value, minlength=len(new)).tolist()))
-
-    def measures(self, texts: list[str | None]) -> np.ndarray:
-        """For each text the largest word differences, and the mean over its distinct words."""
-        result = np.zeros((len(texts), TOP_WORDS + 1))
-        for begin in range(0, len(texts), 256):
-            split = [set((text or "").lower().split()) for text in texts[begin : begin + 256]]
-            self.learn(set().union(*split))
-            for row, words in enumerate(split, begin):
-                if words:
-                    values = np.sort(np.fromiter(map(self.known.__getitem__, words), float, len(words)))[::-1]
-                    result[row, : min(TOP_WORDS, len(values))] = values[:TOP_WORDS]
-                    result[row, TOP_WORDS] = values.mean()
-        return result
-
-
-_scorers: dict[int, WordScorer] = {}
+    below = np.full(len(sequences), 1 / 256)
+    if shorter is not None:
+        at, known = shorter.find(sequences & _low_bytes(size - 1))
+        below[known] = shorter.shared[at[known]]
+    context = np.unique(sequences >> 8, return_inverse=True)[1]
+
+    def likelihood(seen: np.ndarray) -> np.ndarray:
+        total, kinds = np.bincount(context, seen)[context], np.bincount(context, seen > 0)[context]
+        return np.where(total > 0, (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * below) / np.maximum(total, 1), below)
+
+    ordinary, toxic = map(likelihood, counts)
+    return Level(sequences, np.log(toxic / ordinary), likelihood(np.maximum(continued, 1)))
+
+
+def _grouped(sequences: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sum up equal sequences and keep those that occur often enough."""
+    values, group = np.unique(sequences, return_inverse=True)
+    sums = [np.bincount(group, c, len(values)) for c in counts]
+    kept = sums[0] + sums[1] >= LEAST_DOCUMENTS
+    return values[kept], [s[kept] for s in sums]
+
+
+def differences(endings: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, wanted: np.ndarray,
+                shorter: list[Level]) -> np.ndarray:
+    """How much likelier the last byte of each wanted spelling is in toxic words, judged by its
+    longest known end. ``endings`` are all counted spellings with the same two bytes before the last."""
+    length, known = endings >> _LENGTH_BITS, []
+    for size in range(3, SEQUENCE_BYTES + 1):
+        able = length >= size
+        known.append(_grouped(endings[able] & _low_bytes(size), [ordinary[able], toxic[able]]))
+    levels = list(shorter)
+    for size, (sequences, counts) in enumerate(known, 3):
+        continued = np.zeros(len(sequences))
+        if size < SEQUENCE_BYTES and len(sequences):
+            ends, n = np.unique(known[size - 2][0] & _low_bytes(size), return_counts=True)
+            continued[np.searchsorted(sequences, ends)] = n
+        levels.append(kneser_ney_level(sequences, counts, continued, size, levels[-1]))
+    result, length = np.zeros(len(wanted)), wanted >> _LENGTH_BITS
+    for size, level in enumerate(levels, 1):  # longer ends replace shorter ones
+        at, hit = level.find(wanted & _low_bytes(size))
+        hit &= length >= size
+        result[hit] = level.difference[at[hit]]
+    return result
+
+
+def _difference_task(shorter: list[Level], block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task over counted and wanted spellings, sorted by the two bytes before the last."""
+    def solve(parts: list[np.ndarray]) -> pa.RecordBatch:
+        word, ending, ordinary, toxic, counted = np.concatenate(parts, axis=1)
+        counted = counted > 0
+        value = differences(ending[counted], ordinary[counted], toxic[counted], ending[~counted], shorter)
+        words, group = np.unique(word[~counted], return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(group, value, len(words)))],
+                                          ["word", "difference"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            word = batch.column("word")
+            part = np.stack([word.fill_null(0).to_numpy(), *[batch.column(c).to_numpy() for c in ("ending", "ordinary", "toxic")],
+                             word.is_null().to_numpy(zero_copy_only=False).astype(np.int64)])
+            if rows > block_rows:
+                # A block may only end where the two bytes change.
+                context = (part[1] >> 8) & 0xFFFF
+                same = int(np.argmax(context != context[0])) if (context != context[0]).any() else 0
+                if (waiting[-1][1, -1] >> 8) & 0xFFFF != context[0]:
+                    yield solve(waiting)
+                    waiting, rows = [], 0
+                elif same:
+                    yield solve([*waiting, part[:, :same]])
+                    waiting, rows, part = [], 0, part[:, same:]
+            waiting.append(part)
+            rows += part.shape[1]
+        if rows:
+            yield solve(waiting)
+
+    return run
+
+
+def _new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of the texts, rarely more than once from a task."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        for text in batch.column(0):
+            new = set(text.as_py().split()) - seen
+            if len(seen) > REMEMBERED_WORDS:
+                seen.clear()
+            seen |= new
+            if new:
+                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.binary())], ["word"])
+
+
+def _maybe_telling(shared) -> Callable[[pa.Array], pa.Array]:
+    """For each text its number of distinct words, followed by the hashes of those in the map."""
+    known: dict[bytes, int | None] = {}
+
+    def look_up(word: bytes) -> int | None:
+        value = xxhash.xxh64_intdigest(word, 42)
+        slot = value & ((1 << MAP_BITS) - 1)
+        found = int(shared.value[slot >> 6]) >> (slot & 63) & 1
+        return (value - (1 << 64) if value >> 63 else value) if found else None
+
+    def find(texts: pa.Array) -> pa.Array:
+        result = []
+        for text in texts:
+            words = set(text.as_py().split())
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            known.update((word, look_up(word)) for word in words if word not in known)
+            result.append([len(words), *(h for h in map(known.__getitem__, words) if h is not None)])
+        return pa.array(result, pa.list_(pa.int64()))
+
+    return find
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word model, as a Spark broadcast, and the calibration of its measures."""
+    """Table of labelled words (word, ordinary, toxic), the models of one and two bytes, and the
+    calibration of a document's measures."""
 
-    shared: object
+    words: DataFrame
+    shorter: list[Level]
     calibration: Calibration | None = None
 
-    def measures(self, texts: pa.Array) -> np.ndarray:
-        key = self.shared.value["key"]
-        if key not in _scorers:
-            _scorers.clear()
-            _scorers[key] = WordScorer(self.shared.value["sequences"], self.shared.value["differences"])
-        return _scorers[key].measures(texts.to_pylist())
+    def telling_words(self, texts: DataFrame) -> DataFrame:
+        """(word, difference) of the telling words in ``texts`` (text as binary), by their hash."""
+        rows = "word long, ending long, ordinary long, toxic long"
+        wanted = (texts.mapInArrow(_new_words, "word binary").distinct()
+                  .select("word", F.xxhash64("word").alias("hash")).mapInArrow(_spelled_words, rows))
+        before = F.shiftright("ending", 8).bitwiseAND(F.lit(0xFFFF))
+        dealt = (self.words.mapInArrow(_spelled_counts, rows).unionByName(wanted)
+                 .repartition(before).sortWithinPartitions(before))
+        return (dealt.mapInArrow(_difference_task(self.shorter, BLOCK_ROWS), "word long, difference double")
+                .groupBy("word").agg(F.sum("difference").alias("difference"))
+                .where(F.abs("difference") >= TELLING))
+
+    def measures(self, texts: DataFrame) -> DataFrame:
+        """Add ``measures`` to ``texts`` (key, text as binary), which has one row for each key or
+        equal rows. Texts without telling words are left out."""
+        spark = texts.sparkSession
+        telling = cut_lineage(self.telling_words(texts.select("text")))
+        slot = F.col("word").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
+        # At most 2^20 rows, however many words there are.
+        bits = (telling.groupBy(F.shiftright(slot, 6).alias("at"))
+                .agg(F.bit_or(F.expr("shiftleft(1L, cast(word & 63 AS int))")).alias("bits")).toPandas())
+        telling_map = np.zeros(1 << MAP_BITS - 6, np.uint64)
+        telling_map[bits["at"].to_numpy(np.int64)] = bits.bits.to_numpy(np.int64).view(np.uint64)
+        found = F.arrow_udf(_maybe_telling(spark.sparkContext.broadcast(telling_map)), "array<long>")
+        words = (texts.select("key", found("text").alias("found"))
+                 .select("key", F.col("found")[0].alias("n"), F.explode(F.slice("found", 2, F.size("found"))).alias("word"))
+                 .distinct())
+        largest = F.slice(F.sort_array(F.collect_list(F.greatest("difference", F.lit(0.0))), asc=False), 1, TOP_WORDS)
+        return (words.join(telling, "word").groupBy("key")
+                .agg(largest.alias("top"), (F.sum("difference") / F.first("n")).alias("mean"),
+                     F.cbrt(F.sum(F.pow(F.greatest("difference", F.lit(0.0)), F.lit(3.0))) / F.first("n")).alias("cubic"))
+                .select("key", F.array(*[F.coalesce(F.get("top", F.lit(i)), F.lit(0.0)) for i in range(TOP_WORDS)],
+                                       "cubic", "mean").alias("measures")))
+
+
+def _keyed(text_column: str) -> list:
+    """A key that only equal texts share, and the lower-cased text as bytes."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return [F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length")).alias("key"),
+            F.lower(text).cast("binary").alias("text")]
+
+
+def _short_levels(words: DataFrame) -> list[Level]:
+    """Models of one and two bytes, from at most 65,536 rows."""
+    last = lambda n: F.col("ending").bitwiseAND(F.lit(_low_bytes(n)))
+    spelled = words.mapInArrow(_spelled_counts, "word long, ending long, ordinary long, toxic long")
+    triples = (spelled.groupBy(last(3).alias("ending"), (F.shiftright("ending", _LENGTH_BITS) >= 3).alias("whole"))
+               .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    often = F.col("whole") & (F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS)
+    pairs = triples.groupBy(last(2).alias("pair")).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"),
+                                                       F.count_if(often).alias("continued")).orderBy("pair").toPandas()
+    pairs = pairs[pairs.ordinary + pairs.toxic >= LEAST_DOCUMENTS]
+    pair, ordinary, toxic, continued = (pairs[c].to_numpy(np.int64) for c in pairs.columns)
+    single, counts = _grouped(pair & 0xFF, [ordinary, toxic])
+    one = kneser_ney_level(single, counts, np.bincount(pair & 0xFF, minlength=256)[single], 1, None)
+    return [one, kneser_ney_level(pair, (ordinary, toxic), continued, 2, one)]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
@@ -182,41 +299,38 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     the score. Labelled ids without a document, and null labels, are ignored. Without labels of
     both kinds every text gets the same score.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     labels = labels.where("id IS NOT NULL AND label IS NOT NULL")
     calibrates = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(CALIBRATION_PART)) == 0
     words = (texts.join(labels.where(~calibrates), "id")
              .select("label", F.explode(F.array_distinct(F.split(F.lower("text"), WHITE_SPACE))).alias("word"))
-             .where("word <> ''").groupBy("word")
+             .where("word <> ''").groupBy(F.col("word").cast("binary").alias("word"))
              .agg(F.sum(1 - F.col("label")).cast("long").alias("ordinary"), F.sum("label").cast("long").alias("toxic")))
-    counts = (words.mapInArrow(_count_sequences, "size int, sequence long, context long, ending long, "
-                                                 "ordinary long, toxic long")
-              .groupBy("size", "sequence").agg(*[F.first(c).alias(c) for c in ("context", "ending")],
-                                               *[F.sum(c).alias(c) for c in ("ordinary", "toxic")])
-              .where(F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS)
-              .orderBy((F.col("ordinary") + F.col("toxic")).desc(), "sequence").limit(SEQUENCES))
-    sequences, differences = kneser_ney_differences(counts.toPandas())
-    shared = spark.sparkContext.broadcast({"key": hash((len(sequences), sequences[:99].tobytes(),
-                                                        differences.tobytes())),
-                                           "sequences": sequences, "differences": differences})
-    model = ToxicityModel(shared)
-
-    def measured(column: pa.Array) -> pa.Array:
-        return pa.array(model.measures(column).tolist(), pa.list_(pa.float64()))
-
-    rows = (texts.join(sample_of_labels(labels.where(calibrates), CALIBRATION_DOCUMENTS, "calibration"), "id")
-            .select("label", F.arrow_udf(measured, "array<double>")("text").alias("measures")).toPandas())
-    measures = np.array(rows.measures.tolist(), float).reshape(-1, TOP_WORDS + 1)
-    return ToxicityModel(shared, Calibration.fit(measures, rows.label.to_numpy(float)))
+    words = cut_lineage(words)
+    model = ToxicityModel(words, _short_levels(words))
+    sample = cut_lineage(texts.join(sample_of_labels(labels.where(calibrates), CALIBRATION_DOCUMENTS, "calibration"), "id")
+                         .select("label", *_keyed("text")))
+    rows = (sample.select("label", "key").join(model.measures(sample.select("key", "text")), "key", "left")
+            .select("label", "measures").toPandas())
+    none = [0.0] * MEASURES
+    measures = np.array([none if m is None else m for m in rows.measures], float).reshape(-1, MEASURES)
+    return ToxicityModel(words, model.shorter, Calibration.fit(measures, rows.label.to_numpy(float)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text",
                    score_column: str = "toxicity_score") -> DataFrame:
     """Add the toxicity of every whole text, from 0 to 1, as ``score_column``. Null counts as
     empty text, which gets the score of a text without any telling word."""
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(model.calibration.score(model.measures(texts)))
-
-    return documents.withColumn(score_column, F.arrow_udf(scored, "double")(text_column))
+    key, text = _keyed(text_column)
+    found = model.measures(documents.select(key, text)).withColumnRenamed("key", "_text_key")
+    curve = model.calibration
+    logit = F.lit(float(curve.weights[0]))
+    for i in range(MEASURES):
+        measure = F.coalesce(F.get("measures", F.lit(i)), F.lit(0.0))
+        logit = logit + (measure - float(curve.center[i])) / float(curve.scale[i]) * float(curve.weights[i + 1])
+    kept = [c for c in documents.columns if c != score_column]
+    scored = found.select("_text_key", (1 / (1 + F.exp(-logit))).alias("_score"))
+    empty = float(curve.score(np.zeros(MEASURES)))
+    return (documents.withColumn("_text_key", key).join(scored, "_text_key", "left")
+            .select(*kept, F.coalesce("_score", F.lit(empty)).alias(score_column)))
