@@ -7,10 +7,11 @@ speaks for neither. A document is judged by the words whose toxic and ordinary l
 differ most, and by the mean and the cubic mean of these differences over its distinct words, which
 do not depend on its length. The cubic mean rises with many words that are each slightly telling.
 
-The model is a table of all labelled words and grows with them. A byte's likelihood depends only
-on counts of the same two bytes before it, so Spark deals spellings by these two bytes, and each
-task works through them in blocks. Texts are not shuffled: a bit map of fixed size tells which of
-their words may matter, and only those are joined to the exact word differences.
+The model is a table of byte sequences and grows with the labelled words. A byte's likelihood
+depends only on counts of the same two bytes before it, so Spark deals spellings by these two bytes,
+and each task works through them in blocks. Neither texts nor their full vocabulary are shuffled: bit
+maps of fixed size tell which spellings and words may matter, and only those are joined to the
+exact values.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.plan import cut_lineage
 from agrolens.llm.calibration import Calibration, sample_of_labels
+from agrolens.llm.words import mix
 from agrolens.session import ship_package
 
 #: Longest sequence of bytes that the models know, documents it must occur in, and discount.
@@ -35,11 +37,13 @@ DISCOUNT = 0.75
 #: Share of labelled rows kept for calibration, and how many of them for each label.
 CALIBRATION_PART = 5
 CALIBRATION_DOCUMENTS = 10_000
-#: A word matters from this log-likelihood difference on; the largest few are measures of their own.
+#: A byte and a word matter from these log-likelihood differences on; the words with the largest
+#: differences are measures of their own.
+TELLING_BYTE = 0.7
 TELLING = 1.0
 TOP_WORDS = 3
 MEASURES = TOP_WORDS + 2
-#: Bits of the map of telling words (8 MB), spellings worked on together, words remembered by a worker.
+#: Bits of the maps of telling sequences and words (8 MB each), spellings worked on together, words remembered by a worker.
 MAP_BITS = 26
 BLOCK_ROWS = 1 << 19
 REMEMBERED_WORDS = 400_000
@@ -73,17 +77,33 @@ def _spelled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         values, group = np.unique(endings, return_inverse=True)
         counts = [np.bincount(group, batch.column(c).to_numpy()[number], len(values)).astype(np.int64)
                   for c in ("ordinary", "toxic")]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(values), pa.int64()), pa.array(values), *map(pa.array, counts)],
-                                         ["word", "ending", "ordinary", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(values), *map(pa.array, counts)], ["ending", "ordinary", "toxic"])
 
 
-def _spelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spellings of words whose difference is wanted, with the hash of their word."""
-    for batch in batches:
-        number, endings = spell(batch.column("word").to_pylist())
-        none = pa.array(np.zeros(len(endings), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(batch.column("hash").to_numpy()[number]), pa.array(endings), none, none],
-                                         ["word", "ending", "ordinary", "toxic"])
+def _slots(endings: np.ndarray) -> np.ndarray:
+    return (mix(endings.view(np.uint64)) & np.uint64((1 << MAP_BITS) - 1)).view(np.int64)
+
+
+def _telling_places(endings: np.ndarray, telling_map: np.ndarray) -> np.ndarray:
+    """Whether any end of each spelling, of three bytes or more, is in the map."""
+    found, length = np.zeros(len(endings), bool), endings >> _LENGTH_BITS
+    for size in range(3, SEQUENCE_BYTES + 1):
+        slot = _slots((endings & _low_bytes(size)) | size << _LENGTH_BITS)
+        found |= (length >= size) & ((telling_map[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) > 0)
+    return found
+
+
+def _spelled_words(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The spellings that may matter of words whose difference is wanted, with the hash of their word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, endings = spell(batch.column("word").to_pylist())
+            kept = _telling_places(endings, shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("hash").to_numpy()[number[kept]]),
+                                              pa.array(endings[kept]), pa.array(np.zeros(kept.sum()))],
+                                             ["word", "ending", "difference"])
+
+    return run
 
 
 @dataclass(frozen=True)
@@ -131,10 +151,9 @@ def _grouped(sequences: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarra
     return values[kept], [s[kept] for s in sums]
 
 
-def differences(endings: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, wanted: np.ndarray,
-                shorter: list[Level]) -> np.ndarray:
-    """How much likelier the last byte of each wanted spelling is in toxic words, judged by its
-    longest known end. ``endings`` are all counted spellings with the same two bytes before the last."""
+def longer_levels(endings: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, shorter: list[Level]) -> list[Level]:
+    """Models of three bytes and more. ``endings`` are all counted spellings with the same two bytes
+    before the last; ``shorter`` are the models of one and two bytes."""
     length, known = endings >> _LENGTH_BITS, []
     for size in range(3, SEQUENCE_BYTES + 1):
         able = length >= size
@@ -146,59 +165,86 @@ def differences(endings: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, wa
             ends, n = np.unique(known[size - 2][0] & _low_bytes(size), return_counts=True)
             continued[np.searchsorted(sequences, ends)] = n
         levels.append(kneser_ney_level(sequences, counts, continued, size, levels[-1]))
-    result, length = np.zeros(len(wanted)), wanted >> _LENGTH_BITS
-    for size, level in enumerate(levels, 1):  # longer ends replace shorter ones
-        at, hit = level.find(wanted & _low_bytes(size))
-        hit &= length >= size
-        result[hit] = level.difference[at[hit]]
-    return result
-
+    return levels[2:]
 
-def _difference_task(shorter: list[Level], block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task over counted and wanted spellings, sorted by the two bytes before the last."""
-    def solve(parts: list[np.ndarray]) -> pa.RecordBatch:
-        word, ending, ordinary, toxic, counted = np.concatenate(parts, axis=1)
-        counted = counted > 0
-        value = differences(ending[counted], ordinary[counted], toxic[counted], ending[~counted], shorter)
-        words, group = np.unique(word[~counted], return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(group, value, len(words)))],
-                                          ["word", "difference"])
 
+def _in_blocks(columns: list[str], solve: Callable[[np.ndarray], pa.RecordBatch],
+               block_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that solves rows sorted by the two bytes before the last of ``ending``, the first of the
+    ``columns``, in blocks that end where these bytes change."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
         for batch in batches:
-            word = batch.column("word")
-            part = np.stack([word.fill_null(0).to_numpy(), *[batch.column(c).to_numpy() for c in ("ending", "ordinary", "toxic")],
-                             word.is_null().to_numpy(zero_copy_only=False).astype(np.int64)])
+            part = np.stack([batch.column(c).to_numpy().view(np.int64) for c in columns])
             if rows > block_rows:
-                # A block may only end where the two bytes change.
-                context = (part[1] >> 8) & 0xFFFF
-                same = int(np.argmax(context != context[0])) if (context != context[0]).any() else 0
-                if (waiting[-1][1, -1] >> 8) & 0xFFFF != context[0]:
-                    yield solve(waiting)
-                    waiting, rows = [], 0
-                elif same:
-                    yield solve([*waiting, part[:, :same]])
-                    waiting, rows, part = [], 0, part[:, same:]
+                context = (part[0] >> 8) & 0xFFFF
+                changes = np.flatnonzero(context != (waiting[-1][0, -1] >> 8) & 0xFFFF)
+                if len(changes):
+                    yield solve(np.concatenate([*waiting, part[:, : changes[0]]], axis=1))
+                    waiting, rows, part = [], 0, part[:, changes[0] :]
             waiting.append(part)
             rows += part.shape[1]
         if rows:
-            yield solve(waiting)
+            yield solve(np.concatenate(waiting, axis=1))
 
     return run
 
 
-def _new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of the texts, rarely more than once from a task."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        for text in batch.column(0):
-            new = set(text.as_py().split()) - seen
+def _known_sequences(shorter: list[Level]) -> Callable[[np.ndarray], pa.RecordBatch]:
+    def solve(rows: np.ndarray) -> pa.RecordBatch:
+        levels = longer_levels(*rows, shorter)
+        endings = np.concatenate([level.sequences | size << _LENGTH_BITS for size, level in enumerate(levels, 3)])
+        return pa.RecordBatch.from_arrays([pa.array(endings), pa.array(np.concatenate([v.difference for v in levels])),
+                                           pa.array(_slots(endings))], ["ending", "difference", "slot"])
+
+    return solve
+
+
+def _word_differences(rows: np.ndarray) -> pa.RecordBatch:
+    """Sum the differences of wanted spellings by word, each judged by its longest known end."""
+    ending, word, difference, known = rows
+    known, difference = known > 0, difference.view(np.float64)
+    order = np.argsort(ending[known])
+    sequences, values = ending[known][order], difference[known][order]
+    wanted = ending[~known]
+    result, length = np.zeros(len(wanted)), wanted >> _LENGTH_BITS
+    for size in range(3, SEQUENCE_BYTES + 1) if len(sequences) else ():  # longer ends replace shorter ones
+        end = (wanted & _low_bytes(size)) | size << _LENGTH_BITS
+        at = np.minimum(np.searchsorted(sequences, end), len(sequences) - 1)
+        hit = (sequences[at] == end) & (length >= size)
+        result[hit] = values[at[hit]]
+    result[np.abs(result) < TELLING_BYTE] = 0
+    words, group = np.unique(word[~known][result != 0], return_inverse=True)
+    sums = np.bincount(group, result[result != 0], len(words)).astype(float)  # of nothing, it gives integers
+    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(sums)], ["word", "difference"])
+
+
+def _new_words(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The words of the texts with a spelling that may matter, rarely more than once from a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in batches:
             if len(seen) > REMEMBERED_WORDS:
                 seen.clear()
+            new: set[bytes] = set()
+            for text in batch.column(0):
+                new.update(set(text.as_py().split()) - seen)
             seen |= new
-            if new:
-                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.binary())], ["word"])
+            words = list(new)
+            number, endings = spell(words)
+            kept = np.unique(number[_telling_places(endings, shared.value)])
+            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in kept], pa.binary())], ["word"])
+
+    return run
+
+
+def _bit_map(slots: DataFrame) -> np.ndarray:
+    """Map of the given places (slot); the driver gets at most 2^20 rows, however many there are."""
+    bits = (slots.groupBy(F.shiftright("slot", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits")).toArrow())
+    result = np.zeros(1 << MAP_BITS - 6, np.uint64)
+    result[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return result
 
 
 def _maybe_telling(shared) -> Callable[[pa.Array], pa.Array]:
@@ -224,24 +270,38 @@ def _maybe_telling(shared) -> Callable[[pa.Array], pa.Array]:
     return find
 
 
+def _by_context(rows: DataFrame) -> DataFrame:
+    before = F.shiftright("ending", 8).bitwiseAND(F.lit(0xFFFF))
+    return rows.repartition(before).sortWithinPartitions(before)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Table of labelled words (word, ordinary, toxic), the models of one and two bytes, and the
-    calibration of a document's measures."""
+    """Table of known byte sequences (ending, difference, slot), the map of the telling ones as a
+    Spark broadcast, and the calibration of a document's measures."""
 
-    words: DataFrame
-    shorter: list[Level]
+    sequences: DataFrame
+    telling_map: object
     calibration: Calibration | None = None
 
+    @staticmethod
+    def of_words(words: DataFrame) -> ToxicityModel:
+        """Model of labelled words (word, ordinary, toxic), still without a calibration."""
+        counts = words.mapInArrow(_spelled_counts, "ending long, ordinary long, toxic long")
+        task = _in_blocks(["ending", "ordinary", "toxic"], _known_sequences(_short_levels(counts)), BLOCK_ROWS)
+        sequences = cut_lineage(_by_context(counts).mapInArrow(task, "ending long, difference double, slot long"))
+        telling = _bit_map(sequences.where(F.abs("difference") >= TELLING_BYTE))
+        return ToxicityModel(sequences, words.sparkSession.sparkContext.broadcast(telling))
+
     def telling_words(self, texts: DataFrame) -> DataFrame:
         """(word, difference) of the telling words in ``texts`` (text as binary), by their hash."""
-        rows = "word long, ending long, ordinary long, toxic long"
-        wanted = (texts.mapInArrow(_new_words, "word binary").distinct()
-                  .select("word", F.xxhash64("word").alias("hash")).mapInArrow(_spelled_words, rows))
-        before = F.shiftright("ending", 8).bitwiseAND(F.lit(0xFFFF))
-        dealt = (self.words.mapInArrow(_spelled_counts, rows).unionByName(wanted)
-                 .repartition(before).sortWithinPartitions(before))
-        return (dealt.mapInArrow(_difference_task(self.shorter, BLOCK_ROWS), "word long, difference double")
+        wanted = (texts.mapInArrow(_new_words(self.telling_map), "word binary").distinct()
+                  .select("word", F.xxhash64("word").alias("hash"))
+                  .mapInArrow(_spelled_words(self.telling_map), "word long, ending long, difference double"))
+        known = self.sequences.select(F.lit(0).cast("long").alias("word"), "ending", "difference", F.lit(1).cast("long").alias("known"))
+        dealt = _by_context(known.unionByName(wanted.withColumn("known", F.lit(0).cast("long"))))
+        task = _in_blocks(["ending", "word", "difference", "known"], _word_differences, BLOCK_ROWS)
+        return (dealt.mapInArrow(task, "word long, difference double")
                 .groupBy("word").agg(F.sum("difference").alias("difference"))
                 .where(F.abs("difference") >= TELLING))
 
@@ -250,12 +310,7 @@ class ToxicityModel:
         equal rows. Texts without telling words are left out."""
         spark = texts.sparkSession
         telling = cut_lineage(self.telling_words(texts.select("text")))
-        slot = F.col("word").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-        # At most 2^20 rows, however many words there are.
-        bits = (telling.groupBy(F.shiftright(slot, 6).alias("at"))
-                .agg(F.bit_or(F.expr("shiftleft(1L, cast(word & 63 AS int))")).alias("bits")).toPandas())
-        telling_map = np.zeros(1 << MAP_BITS - 6, np.uint64)
-        telling_map[bits["at"].to_numpy(np.int64)] = bits.bits.to_numpy(np.int64).view(np.uint64)
+        telling_map = _bit_map(telling.select(F.col("word").bitwiseAND(F.lit((1 << MAP_BITS) - 1)).alias("slot")))
         found = F.arrow_udf(_maybe_telling(spark.sparkContext.broadcast(telling_map)), "array<long>")
         words = (texts.select("key", found("text").alias("found"))
                  .select("key", F.col("found")[0].alias("n"), F.explode(F.slice("found", 2, F.size("found"))).alias("word"))
@@ -275,10 +330,9 @@ def _keyed(text_column: str) -> list:
             F.lower(text).cast("binary").alias("text")]
 
 
-def _short_levels(words: DataFrame) -> list[Level]:
+def _short_levels(spelled: DataFrame) -> list[Level]:
     """Models of one and two bytes, from at most 65,536 rows."""
     last = lambda n: F.col("ending").bitwiseAND(F.lit(_low_bytes(n)))
-    spelled = words.mapInArrow(_spelled_counts, "word long, ending long, ordinary long, toxic long")
     triples = (spelled.groupBy(last(3).alias("ending"), (F.shiftright("ending", _LENGTH_BITS) >= 3).alias("whole"))
                .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     often = F.col("whole") & (F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS)
@@ -307,15 +361,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
              .select("label", F.explode(F.array_distinct(F.split(F.lower("text"), WHITE_SPACE))).alias("word"))
              .where("word <> ''").groupBy(F.col("word").cast("binary").alias("word"))
              .agg(F.sum(1 - F.col("label")).cast("long").alias("ordinary"), F.sum("label").cast("long").alias("toxic")))
-    words = cut_lineage(words)
-    model = ToxicityModel(words, _short_levels(words))
+    model = ToxicityModel.of_words(cut_lineage(words))
     sample = cut_lineage(texts.join(sample_of_labels(labels.where(calibrates), CALIBRATION_DOCUMENTS, "calibration"), "id")
                          .select("label", *_keyed("text")))
     rows = (sample.select("label", "key").join(model.measures(sample.select("key", "text")), "key", "left")
             .select("label", "measures").toPandas())
     none = [0.0] * MEASURES
     measures = np.array([none if m is None else m for m in rows.measures], float).reshape(-1, MEASURES)
-    return ToxicityModel(words, model.shorter, Calibration.fit(measures, rows.label.to_numpy(float)))
+    return ToxicityModel(model.sequences, model.telling_map, Calibration.fit(measures, rows.label.to_numpy(float)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text",

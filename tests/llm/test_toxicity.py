@@ -37,10 +37,11 @@ def plain_differences(counted, wanted):
     def difference(s):
         while s and s not in counts:
             s = s[1:]
-        if not s:
+        if len(s) < 3:
             return 0.0
         ordinary, toxic = (likelihood(s, lambda m, k=k: counts[m][k], shared(s[1:])) for k in (0, 1))
-        return math.log(toxic / ordinary)
+        value = math.log(toxic / ordinary)
+        return value if abs(value) >= toxicity.TELLING_BYTE else 0.0
 
     result = {}
     for word in wanted:
@@ -55,13 +56,13 @@ def test_word_differences_match_plain_counting(spark, monkeypatch, block_rows):
     spelled = lambda: "".join(draw.choice("abcé") for _ in range(draw.randrange(1, 12))).encode()
     counted = [(word, draw.randrange(4), draw.randrange(3)) for word in {spelled() for _ in range(400)}]
     wanted = sorted({spelled() for _ in range(200)} | {counted[0][0], b"zz"})
-    monkeypatch.setattr(toxicity, "TELLING", 0.0)
+    monkeypatch.setattr(toxicity, "TELLING", 1e-9)
     monkeypatch.setattr(toxicity, "BLOCK_ROWS", block_rows)
     toxicity.ship_package(spark)
     if block_rows < 100:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
     words = spark.createDataFrame(counted, "word binary, ordinary long, toxic long")
-    model = ToxicityModel(words, toxicity._short_levels(words))
+    model = ToxicityModel.of_words(words)
     texts = spark.createDataFrame([(b" ".join(wanted[k::7]),) for k in range(7)], "text binary")
     names = texts.select(F.explode(F.split(F.col("text").cast("string"), " ")).alias("name"))
     found = names.withColumn("word", F.xxhash64(F.col("name").cast("binary"))).join(model.telling_words(texts), "word")
@@ -70,7 +71,8 @@ def test_word_differences_match_plain_counting(spark, monkeypatch, block_rows):
         values = {r.name.encode(): r.difference for r in found.collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert values == {word: pytest.approx(expected[word], abs=1e-9) for word in wanted}
+    assert len(values) > 50
+    assert values == {word: pytest.approx(value, abs=1e-9) for word, value in expected.items() if abs(value) > 1e-9}
 
 
 def test_long_repeated_and_empty_tables(spark):
