@@ -85,9 +85,9 @@ def _slots(endings: np.ndarray) -> np.ndarray:
 
 
 def _telling_places(endings: np.ndarray, telling_map: np.ndarray) -> np.ndarray:
-    """Whether any end of each spelling, of three bytes or more, is in the map."""
+    """Whether any end of each spelling, of two bytes or more, is in the map."""
     found, length = np.zeros(len(endings), bool), endings >> _LENGTH_BITS
-    for size in range(3, SEQUENCE_BYTES + 1):
+    for size in range(2, SEQUENCE_BYTES + 1):
         slot = _slots((endings & _low_bytes(size)) | size << _LENGTH_BITS)
         found |= (length >= size) & ((telling_map[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) > 0)
     return found
@@ -193,8 +193,12 @@ def _in_blocks(columns: list[str], solve: Callable[[np.ndarray], pa.RecordBatch]
 def _known_sequences(shorter: list[Level]) -> Callable[[np.ndarray], pa.RecordBatch]:
     def solve(rows: np.ndarray) -> pa.RecordBatch:
         levels = longer_levels(*rows, shorter)
-        endings = np.concatenate([level.sequences | size << _LENGTH_BITS for size, level in enumerate(levels, 3)])
-        return pa.RecordBatch.from_arrays([pa.array(endings), pa.array(np.concatenate([v.difference for v in levels])),
+        # First letters have only the mark before them.
+        first = (shorter[1].sequences >> 8 == 2) & bool(np.any((rows[0] >> 8) & 0xFFFF == 2))
+        endings = np.concatenate([shorter[1].sequences[first] | 2 << _LENGTH_BITS,
+                                  *[level.sequences | size << _LENGTH_BITS for size, level in enumerate(levels, 3)]])
+        values = np.concatenate([shorter[1].difference[first], *[level.difference for level in levels]])
+        return pa.RecordBatch.from_arrays([pa.array(endings), pa.array(values),
                                            pa.array(_slots(endings))], ["ending", "difference", "slot"])
 
     return solve
@@ -208,7 +212,7 @@ def _word_differences(rows: np.ndarray) -> pa.RecordBatch:
     sequences, values = ending[known][order], difference[known][order]
     wanted = ending[~known]
     result, length = np.zeros(len(wanted)), wanted >> _LENGTH_BITS
-    for size in range(3, SEQUENCE_BYTES + 1) if len(sequences) else ():  # longer ends replace shorter ones
+    for size in range(2, SEQUENCE_BYTES + 1) if len(sequences) else ():  # longer ends replace shorter ones
         end = (wanted & _low_bytes(size)) | size << _LENGTH_BITS
         at = np.minimum(np.searchsorted(sequences, end), len(sequences) - 1)
         hit = (sequences[at] == end) & (length >= size)

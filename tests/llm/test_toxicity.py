@@ -37,7 +37,7 @@ def plain_differences(counted, wanted):
     def difference(s):
         while s and s not in counts:
             s = s[1:]
-        if len(s) < 3:
+        if len(s) < 3 and not s.startswith(b"\x02"):
             return 0.0
         ordinary, toxic = (likelihood(s, lambda m, k=k: counts[m][k], shared(s[1:])) for k in (0, 1))
         value = math.log(toxic / ordinary)
