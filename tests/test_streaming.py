@@ -1,5 +1,6 @@
 """Streaming jobs over a request log that arrives in several files, with a restart."""
 
+import json
 import os
 
 import pandas as pd
@@ -102,6 +103,16 @@ def test_quota_stream_decides_interleaved_files_like_the_batch(spark, tmp_path):
     assert {r.event_id: r.decision for r in got} == reference(df, limit=3)
 
 
+@pytest.mark.parametrize("job", [rs.dedupe_request_log])
+def test_small_files_share_a_micro_batch(spark, tmp_path, job):
+    interleave(tmp_path / "edge_requests.parquet", f"{ROOT}/edge_requests.parquet", 6)
+    job(spark, str(tmp_path), location=str(tmp_path / "job"))
+    listed = [line for path in (tmp_path / "job" / "_checkpoint" / "sources" / "0").iterdir()
+              if path.name.isdigit() for line in path.read_text().splitlines() if line.startswith("{")]
+    assert len(listed) == 6
+    assert {json.loads(line)["batchId"] for line in listed} == {0}
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_feed_stream_applies_attempts_that_arrive_after_later_ones(spark, tmp_path, files_per_batch):
     from agrolens.plans import mart_jobs
