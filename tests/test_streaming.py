@@ -103,7 +103,7 @@ def test_quota_stream_decides_interleaved_files_like_the_batch(spark, tmp_path):
     assert {r.event_id: r.decision for r in got} == reference(df, limit=3)
 
 
-@pytest.mark.parametrize("job", [rs.dedupe_request_log, rs.requests_per_minute_stream])
+@pytest.mark.parametrize("job", [rs.dedupe_request_log, rs.requests_per_minute_stream, rs.sliding_quota_stream])
 def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     interleave(tmp_path / "edge_requests.parquet", f"{ROOT}/edge_requests.parquet", 6)
     job(spark, str(tmp_path), location=str(tmp_path / "job"))
