@@ -192,8 +192,10 @@ class Warehouse:
         their place in the history. Returns the report of every committed attempt.
 
         All three feeds are published in one step after the last check has passed, together
-        with the ``reference`` tables that the views need. With ``attempts_per_commit``, each
-        batch of so many attempts is published by itself, so that a long run can be resumed;
+        with the ``reference`` tables that the views need. With ``attempts_per_commit``, batches are
+        published by themselves, so that a long run can be resumed. A batch has so many attempts, or
+        as many as are committed already: a stop costs at most half of the work, and the number
+        of commits grows with the logarithm of the log.
         ``stop_after_commits`` stops such a run (raising :class:`StopRequested`).
         """
         if attempts_per_commit is not None:
@@ -218,9 +220,10 @@ class Warehouse:
             bodies = getattr(inputs, BODIES[feed])
             series = inputs.price_series if feed == "prices" else None
             while True:
+                size = max(attempts_per_commit, self.report().count())
                 batch = self.pending(bodies, feed)
                 last = (batch.select("fetched_at", "body_id").orderBy("fetched_at", "body_id")
-                        .limit(attempts_per_commit).agg(F.max(load_order()).alias("order")).first()["order"])
+                        .limit(size).agg(F.max(load_order()).alias("order")).first()["order"])
                 if last is None:
                     break
                 upto = F.struct(F.lit(last["fetched_at"]).cast("timestamp").alias("fetched_at"),

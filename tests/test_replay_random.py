@@ -7,6 +7,7 @@ series that are later emptied.
 
 import datetime as dt
 import json
+import math
 import random
 
 import pandas as pd
@@ -113,3 +114,13 @@ def test_random_logs_match_sequential_replay(spark, tmp_path, seed):
     got = {(r.crop_id, r.year, r.month): (r.price_per_bag, r.kg_per_bag)
            for r in wh.table("fact_monthly_price").collect()}
     assert got == prices.fact
+
+
+def test_commits_of_a_resumable_refresh_grow_with_the_logarithm_of_the_log(spark, tmp_path):
+    make_logs(0, tmp_path)
+    inputs = Inputs(spark, str(tmp_path))
+    in_batches, at_once = Warehouse(spark, str(tmp_path / "batches")), Warehouse(spark, str(tmp_path / "once"))
+    report = in_batches.refresh(inputs, attempts_per_commit=1).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, at_once.refresh(inputs).collect()))
+    # Batches of 1, 1, 2, 4 and so on; each of the three feeds ends with a smaller one.
+    assert in_batches.manifest()["version"] <= 4 + math.log2(len(report)) < len(report)
