@@ -43,7 +43,8 @@ GROUP = 400
 #: Nodes up to this size are compared exhaustively, larger ones branch further: by one minwise
 #: token, and every fourth node by a second one, which keeps similar sets together. Nodes that are
 #: still large after the last level hold sets that share nearly everything. Their documents are
-#: dealt to groups of this size, differently in every tree.
+#: dealt to groups of this size, differently in every tree, which connects most of them; those that
+#: remain apart are then compared with the whole node.
 SMALL_NODE = 48
 LEVELS = 2
 
@@ -151,6 +152,33 @@ def _pairs_in_groups(members: DataFrame, sets: DataFrame, turn: int, percent: in
                              "a long, b long, agreement long, tree int")
 
 
+def _pairs_with_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every candidate (a, b) between different labels of a node, for nodes of any size. One of the two
+    is outside the node's most frequent label, so only such documents meet all others. Both sides
+    are dealt to parts, and each task compares one part of either."""
+    common = (members.groupBy("tree", "node", "label").count().groupBy("tree", "node")
+              .agg(F.max_by("label", F.struct("count", "label")).alias("common"),
+                   (F.sum("count") - F.max("count")).alias("others")))
+    part = GROUP // 2
+    known = members.join(common, ["tree", "node"])
+
+    def dealt(own: str, other: str) -> tuple:
+        number = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col(own) / part))
+        return number, F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / part) - 1))
+
+    row, column = dealt("size", "others")
+    everyone = known.select("tree", "node", "id", "label", row.alias("row"), column.alias("column"))
+    column, row = dealt("others", "size")
+    outside = known.where("label <> common").select("tree", "node", "id", "label", column.alias("column"), row.alias("row"))
+    cells = (everyone.unionByName(outside).join(sets.select("id", "n_shingles", "sketch"), "id")
+             .groupBy("tree", "node", "row", "column")
+             .agg(F.collect_list(F.struct("id", "label", "n_shingles", "sketch")).alias("members"))
+             .select("tree", "members"))
+    return cells.mapInArrow(partial(_candidates, percent=percent, every=True),
+                            "a long, b long, agreement long, tree int").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _best_pairs(pairs: DataFrame) -> DataFrame:
     """For each document the pair with its most similar partner, and its pairs of the first trees.
     In each of these it meets one group only, so it has fewer than ``GROUP`` of them."""
@@ -171,9 +199,9 @@ def _mixed(members: DataFrame) -> DataFrame:
     return cut_lineage(members.join(nodes, "node"))
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Label each member with the component that the links give it, else with its own id."""
-    return (members.select("tree", "node", "id").join(connected_components(links), "id", "left")
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Label each member with its component, else with its own id."""
+    return (members.select("tree", "node", "id").join(components, "id", "left")
             .select("tree", "node", "id", F.coalesce("component", "id").alias("label")))
 
 
@@ -222,8 +250,8 @@ def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     best = _best_pairs(_pairs_in_groups(members, sets, 0, percent, GROUP, every=False))
     links = _confirmed(best, texts, shingle_words, percent)
 
-    found = []
-    members = _labelled(members, links)
+    found, large = [], None
+    members = _labelled(members, connected_components(links))
     for level in range(LEVELS + 1):
         members = _mixed(members)
         compared = members if level == LEVELS else members.where(F.col("size") <= SMALL_NODE)
@@ -231,6 +259,9 @@ def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
         members = members.where(F.col("size") > SMALL_NODE)
         if members.isEmpty():
             break
+        if level == LEVELS:
+            large = members
+            break
         members = (_branched(members.join(sets.select("id", "tokens"), "id"), level)
                    .select("tree", "node", "id", "label"))
     pairs = found[0]
@@ -239,6 +270,12 @@ def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     links = links.unionByName(_confirmed(pairs, texts, shingle_words, percent))
 
     components = connected_components(links)
+
+    if large is not None:
+        apart = _mixed(_labelled(large, components))
+        if not apart.isEmpty():
+            links = links.unionByName(_confirmed(_pairs_with_rest(apart, sets, percent), texts, shingle_words, percent))
+            components = connected_components(links)
     by_set = (sets.select(*same_set, "id").join(components, "id", "left")
               .select(*same_set, F.coalesce("component", "id").alias("component")))
     return (profiles.select("id", *same_set).join(by_set, same_set, "left")
