@@ -1,22 +1,22 @@
 """Near-duplicate documents by a chosen-path similarity join of their word shingles.
 
 Documents are linked when the Jaccard similarity of their shingle sets reaches a threshold.
-Candidates come from independent trees. A tree branches documents by selected minwise tokens
-of their sets, so similar sets tend to follow the same path; the documents of a small node
-are compared with each other, larger nodes branch further. Every candidate link is confirmed
-on the full sets.
+Sets meet in the nodes of independent trees, which hold the sets that share a few selected minwise
+tokens, so similar sets meet in at least one tree. Every link is confirmed on the full sets.
 
 Groups of copies stay cheap, since only the components are asked for. Equal sets collapse to one
 representative before the trees. Then each representative is compared only with the one that looks
 most similar among all it meets, and with a few that would connect its nodes of the first trees.
-What remains separate within a node after that is compared in full.
+What remains separate within a node after that is compared in full with the whole node, and only
+the links that connect something leave a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from random import Random
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +28,20 @@ from agrolens.llm.components import connected_components
 from agrolens.llm.words import mix, shingle_set, word_hashes
 from agrolens.session import ship_package
 
-#: Minwise tokens by which the trees branch.
-COORDINATES = 64
 #: Minwise tokens of which a document keeps one byte each, to estimate similarities.
 SKETCH = 256
-#: Independent trees; each starts with nodes that share TOKENS_AT_START minwise tokens. Two
+#: Independent trees; the sets of a node share NODE_TOKENS minwise tokens, others in every tree. Two
 #: sets of similarity 0.8 meet in at least one of them with probability 1 - 0.59 ** 24.
 TREES = 24
-TOKENS_AT_START = 4
+NODE_TOKENS = 4
 #: Trees whose nodes are connected by a few comparisons before any is compared exhaustively.
 CONNECTED_TREES = 4
 #: Largest group in which the partners for that are looked for.
 GROUP = 400
-#: Nodes up to this size are compared exhaustively, larger ones branch further: by one minwise
-#: token, and every fourth node by a second one, which keeps similar sets together. Nodes that are
-#: still large after the last level hold sets that share nearly everything. Their documents are
-#: dealt to groups of this size, differently in every tree, which connects most of them; those that
-#: remain apart are then compared with the whole node.
-SMALL_NODE = 48
-LEVELS = 2
+#: Shingles that a task compares with each other at a time, about twice as many at most. Each
+#: document counts as SET_COST more, which bounds the number of short ones.
+CELL_SHINGLES = 1 << 20
+SET_COST = 1000
 
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -59,23 +54,31 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _node_keys(tokens: np.ndarray) -> np.ndarray:
+    """The node of the set in every tree."""
+    keys = np.arange(TREES, dtype=np.uint64)
+    for own in tokens[: TREES * NODE_TOKENS].reshape(NODE_TOKENS, TREES):
+        keys = mix(keys * np.uint64(3) + own)
+    return keys.view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, first, second, tokens = [], [], [], []
+        counts, first, second, nodes, sketches = [], [], [], [], []
         for words in word_hashes(batch.column("text")):
             shingles = shingle_set(words, size)
             counts.append(len(shingles))
             first.append(int(shingles.sum(dtype=np.uint64)))
             second.append(int(mix(shingles).sum(dtype=np.uint64)))
-            tokens.append(minwise_tokens(shingles) >> np.uint64(32))
-        values = np.concatenate([own[:COORDINATES] for own in tokens]).astype(np.uint32).view(np.int32) if tokens else np.zeros(0, np.int32)
+            tokens = minwise_tokens(shingles)
+            nodes.append(_node_keys(tokens))
+            sketches.append((tokens >> np.uint64(32)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(counts, pa.int64()),
             pa.array(np.array(first, np.uint64).view(np.int64)),
             pa.array(np.array(second, np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * COORDINATES, pa.array(values)),
-            pa.array([own.astype(np.uint8).tobytes() for own in tokens], pa.binary()),
-        ], ["id", "n_shingles", "sum_1", "sum_2", "tokens", "sketch"])
+            pa.array(nodes, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+        ], ["id", "n_shingles", "sum_1", "sum_2", "nodes", "sketch"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -105,9 +108,9 @@ def _least_agreement(percent: int) -> int:
     return int(SKETCH * share - 3 * (SKETCH * share * (1 - share)) ** 0.5)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], percent: int, every: bool) -> Iterator[pa.RecordBatch]:
-    """For each group of documents the pairs with different labels that may be linked: every one,
-    or the fewest, most similar first, that would connect all they could."""
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """For each group of documents the fewest pairs, most similar first, that would connect all
+    that may be linked."""
     least = _least_agreement(percent)
     for batch in batches:
         left, right, agreement, trees = [], [], [], []
@@ -117,16 +120,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, every: bool) ->
             same = (codes[:, None] == codes).sum(axis=2)
             fits = 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
             x, y = np.nonzero(np.triu(fits & (same >= least), 1))
-            labels = np.array([m["label"] for m in group])
             ids = np.array([m["id"] for m in group])
-            apart = labels[x] != labels[y]
-            x, y = x[apart], y[apart]
-            if every:
-                left += ids[x].tolist()
-                right += ids[y].tolist()
-                agreement += same[x, y].tolist()
-                trees += [tree] * len(x)
-                continue
+            labels = ids.copy()
             for at in np.argsort(-same[x, y], kind="stable").tolist():
                 one, other = labels[x[at]], labels[y[at]]
                 if one != other:
@@ -140,43 +135,81 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, every: bool) ->
                                          ["a", "b", "agreement", "tree"])
 
 
-def _pairs_in_groups(members: DataFrame, sets: DataFrame, turn: int, percent: int, largest: int,
-                     every: bool) -> DataFrame:
-    """Candidates (a, b, agreement, tree) within nodes; members are (tree, node, size, id, label).
-    Large nodes are dealt to groups of bounded size, anew in every turn."""
-    group = F.pmod(F.xxhash64("id", "node", F.lit(turn)), F.ceil(F.col("size") / largest))
+def _pairs_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b, agreement, tree) within nodes; members are (tree, node, size, id).
+    Large nodes are dealt to groups of bounded size."""
+    group = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / GROUP))
     groups = (members.join(sets.select("id", "n_shingles", "sketch"), "id").groupBy("tree", "node", group)
-              .agg(F.collect_list(F.struct("id", "label", "n_shingles", "sketch")).alias("members"))
+              .agg(F.collect_list(F.struct("id", "n_shingles", "sketch")).alias("members"))
               .where(F.size("members") > 1).select("tree", "members"))
-    return groups.mapInArrow(partial(_candidates, percent=percent, every=every),
-                             "a long, b long, agreement long, tree int")
-
-
-def _pairs_with_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every candidate (a, b) between different labels of a node, for nodes of any size. One of the two
-    is outside the node's most frequent label, so only such documents meet all others. Both sides
-    are dealt to parts, and each task compares one part of either."""
-    common = (members.groupBy("tree", "node", "label").count().groupBy("tree", "node")
-              .agg(F.max_by("label", F.struct("count", "label")).alias("common"),
-                   (F.sum("count") - F.max("count")).alias("others")))
-    part = GROUP // 2
-    known = members.join(common, ["tree", "node"])
-
-    def dealt(own: str, other: str) -> tuple:
-        number = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col(own) / part))
-        return number, F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / part) - 1))
-
-    row, column = dealt("size", "others")
-    everyone = known.select("tree", "node", "id", "label", row.alias("row"), column.alias("column"))
-    column, row = dealt("others", "size")
-    outside = known.where("label <> common").select("tree", "node", "id", "label", column.alias("column"), row.alias("row"))
-    cells = (everyone.unionByName(outside).join(sets.select("id", "n_shingles", "sketch"), "id")
-             .groupBy("tree", "node", "row", "column")
-             .agg(F.collect_list(F.struct("id", "label", "n_shingles", "sketch")).alias("members"))
-             .select("tree", "members"))
-    return cells.mapInArrow(partial(_candidates, percent=percent, every=True),
-                            "a long, b long, agreement long, tree int").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return groups.mapInArrow(partial(_candidates, percent=percent), "a long, b long, agreement long, tree int")
+
+
+def connecting_links(ids: list[int], labels: list[int], outside: list[bool], sets: list[np.ndarray],
+                     percent: int) -> list[tuple[int, int]]:
+    """The fewest links that connect all labels which links connect. Every document that is
+    ``outside`` is compared with all others of another label."""
+    links, label = [], np.array(labels)
+    sizes = np.array([len(own) for own in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    for i in np.flatnonzero(outside).tolist():
+        fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        if not (fits & (label != label[i])).any():
+            continue
+        own = np.zeros(len(values), np.int64)
+        own[codes[starts[i] : starts[i] + sizes[i]]] = 1
+        both = np.add.reduceat(own[codes], starts)
+        for j in np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both)).tolist():
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
+                links.append((ids[i], ids[j]))
+    return links
+
+
+def _links_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links of documents (cell, id, label, outside, shingles), which come sorted by cell."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, cell in groupby(rows, itemgetter(0)):
+        _, ids, labels, outside, shingles = zip(*cell)
+        links = connecting_links(ids, labels, outside, [np.frombuffer(own, np.uint64) for own in shingles], percent)
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
+
+
+def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_set(words, size).tobytes() for words in word_hashes(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+
+def _links_between_labels(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the labels of each node; members are (node, id, label).
+
+    One side of every such link is outside the node's largest label, so only those documents meet
+    all others. Large nodes are cut into rows of all documents and columns of those outside, and
+    each cell is compared alone.
+    """
+    weighed = members.join(sets.select("id", (F.col("n_shingles") + SET_COST).alias("weight")).distinct(), "id")
+    nodes = (weighed.groupBy("node", "label").agg(F.sum("weight").alias("weight")).groupBy("node")
+             .agg(F.max(F.struct("weight", "label")).alias("largest"), F.sum("weight").alias("weight"))
+             .where("weight > largest.weight")
+             .select("node", F.col("largest.label").alias("common"),
+                     F.ceil(F.col("weight") / CELL_SHINGLES).alias("rows"),
+                     F.ceil((F.col("weight") - F.col("largest.weight")) / CELL_SHINGLES).alias("columns")))
+    place = F.xxhash64("id", "node")
+    cells = F.expr("""concat(transform(sequence(0L, columns - 1), c -> array(row, c)),
+                             if(outside, transform(array_remove(sequence(0L, rows - 1), row), r -> array(r, column)), array()))""")
+    dealt = cut_lineage(members.join(nodes, "node")
+                        .withColumns({"outside": F.col("label") != F.col("common"), "row": F.pmod(place, "rows"),
+                                      "column": F.pmod(place, "columns")})
+                        .select("node", "id", "label", "outside", F.explode(cells).alias("cell"))
+                        .select(F.xxhash64("node", "cell").alias("cell"), "id", "label", "outside"))
+    own = (texts.join(dealt.select("id").distinct(), "id", "left_semi")
+           .mapInArrow(partial(_shingles, size=size), "id long, shingles binary").where("length(shingles) > 0").distinct())
+    return cut_lineage(dealt.join(own, "id").select("cell", "id", "label", "outside", "shingles")
+                       .repartition("cell").sortWithinPartitions("cell")
+                       .mapInArrow(partial(_links_in_cells, percent=percent), "a long, b long"))
 
 
 def _best_pairs(pairs: DataFrame) -> DataFrame:
@@ -191,36 +224,11 @@ def _best_pairs(pairs: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The members (tree, node, id, label) of nodes that hold several labels, with the node's size."""
-    nodes = (members.groupBy("node")
-             .agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low < high").select("node", "size"))
-    return cut_lineage(members.join(nodes, "node"))
-
-
-def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Label each member with its component, else with its own id."""
-    return (members.select("tree", "node", "id").join(components, "id", "left")
-            .select("tree", "node", "id", F.coalesce("component", "id").alias("label")))
-
-
-def _start_nodes(profiles: DataFrame) -> DataFrame:
-    """(tree, node, id, label) of every representative in every tree, labelled with its own id."""
-    keys = [F.xxhash64(F.lit(tree), *[F.get("tokens", F.lit(place)) for place in
-                                      Random(tree).sample(range(COORDINATES), TOKENS_AT_START)])
-            for tree in range(TREES)]
-    return profiles.select(F.posexplode(F.array(*keys)).alias("tree", "node"), "id", F.col("id").alias("label"))
-
-
-def _branched(members: DataFrame, level: int) -> DataFrame:
-    """Send each member of a large node to children chosen by further minwise tokens."""
-    def child(k: int):
-        place = F.pmod(F.xxhash64("node", F.lit(level), F.lit(k)), F.lit(COORDINATES)).cast("int")
-        return F.xxhash64("node", place, F.get("tokens", place))
-
-    two = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(4)) == 0
-    return members.withColumn("node", F.explode(F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))))
+def _nodes(sets: DataFrame) -> DataFrame:
+    """(tree, node, size, id) of every representative in the nodes where it meets others."""
+    members = sets.select(F.posexplode("nodes").alias("tree", "node"), "id").distinct()
+    shared = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return cut_lineage(members.join(shared, "node"))
 
 
 def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -240,42 +248,20 @@ def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = cut_lineage(texts.mapInArrow(
         partial(_profiles, size=shingle_words),
-        "id long, n_shingles long, sum_1 long, sum_2 long, tokens array<int>, sketch binary"))
+        "id long, n_shingles long, sum_1 long, sum_2 long, nodes array<long>, sketch binary"))
     same_set = ["n_shingles", "sum_1", "sum_2"]
     filled = profiles.where("n_shingles > 0 AND id IS NOT NULL")
-    sets = cut_lineage(filled.groupBy(same_set).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"),
+    sets = cut_lineage(filled.groupBy(same_set).agg(F.min("id").alias("id"), F.first("nodes").alias("nodes"),
                                                    F.first("sketch").alias("sketch")))
 
-    members = _mixed(_start_nodes(sets))
-    best = _best_pairs(_pairs_in_groups(members, sets, 0, percent, GROUP, every=False))
+    members = _nodes(sets)
+    best = _best_pairs(_pairs_in_groups(members, sets, percent))
     links = _confirmed(best, texts, shingle_words, percent)
-
-    found, large = [], None
-    members = _labelled(members, connected_components(links))
-    for level in range(LEVELS + 1):
-        members = _mixed(members)
-        compared = members if level == LEVELS else members.where(F.col("size") <= SMALL_NODE)
-        found.append(_pairs_in_groups(compared, sets, level, percent, SMALL_NODE, every=True).select("a", "b"))
-        members = members.where(F.col("size") > SMALL_NODE)
-        if members.isEmpty():
-            break
-        if level == LEVELS:
-            large = members
-            break
-        members = (_branched(members.join(sets.select("id", "tokens"), "id"), level)
-                   .select("tree", "node", "id", "label"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    links = links.unionByName(_confirmed(pairs, texts, shingle_words, percent))
-
+    labelled = (members.join(connected_components(links), "id", "left")
+                .select("node", "id", F.coalesce("component", "id").alias("label")))
+    links = links.unionByName(_links_between_labels(labelled, sets, texts, shingle_words, percent))
     components = connected_components(links)
 
-    if large is not None:
-        apart = _mixed(_labelled(large, components))
-        if not apart.isEmpty():
-            links = links.unionByName(_confirmed(_pairs_with_rest(apart, sets, percent), texts, shingle_words, percent))
-            components = connected_components(links)
     by_set = (sets.select(*same_set, "id").join(components, "id", "left")
               .select(*same_set, F.coalesce("component", "id").alias("component")))
     return (profiles.select("id", *same_set).join(by_set, same_set, "left")

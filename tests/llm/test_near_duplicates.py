@@ -1,6 +1,8 @@
 """Near-duplicate links among many documents that share most of their words."""
 
-from agrolens.llm.near_duplicates import link_near_duplicates
+import numpy as np
+
+from agrolens.llm.near_duplicates import connecting_links, link_near_duplicates
 
 
 def test_every_link_is_found_among_many_texts_of_one_template(spark):
@@ -10,3 +12,19 @@ def test_every_link_is_found_among_many_texts_of_one_template(spark):
     documents = spark.createDataFrame(texts, "doc_id long, text string")
     found = link_near_duplicates(documents, shingle_words=1, percent=80).collect()
     assert {r.doc_id: r.component_id for r in found} == {n: n - n % 2 for n in range(700)}
+
+
+def test_every_link_exactly_at_the_threshold_is_found(spark):
+    # Documents 2k and 2k + 1 share 8 of 10 words.
+    texts = [(n, " ".join([*[f"pair{n // 2}x{i}" for i in range(8)], f"own{n}"])) for n in range(12_000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = link_near_duplicates(documents, shingle_words=1, percent=80).collect()
+    assert {r.doc_id for r in found if r.component_id != r.doc_id - r.doc_id % 2} == set()
+
+
+def test_a_group_of_near_copies_yields_only_the_links_that_connect_it():
+    # Each set lacks another one of 100 values, so all are linked; the last one shares 79 values.
+    sets = [np.delete(np.arange(100, dtype=np.uint64), n) for n in range(50)] + [np.arange(79, dtype=np.uint64)]
+    ids = list(range(51))
+    links = connecting_links(ids, ids, [n > 0 for n in ids], sets, 80)
+    assert len(links) == 49 and {n for link in links for n in link} == set(range(50))
