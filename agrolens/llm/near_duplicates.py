@@ -7,8 +7,9 @@ tokens, so similar sets meet in at least one tree. Every link is confirmed on th
 Groups of copies stay cheap, since only the components are asked for. Equal sets collapse to one
 representative before the trees. Then each representative is compared only with the one that looks
 most similar among all it meets, and with a few that would connect its nodes of the first trees.
-What remains separate within a node after that is compared in full with the whole node, and only
-the links that connect something leave a task.
+What remains separate within a node after that meets the whole node: first by estimates that
+leave out no pair that may be linked, then on full sets. Only the links that connect something
+leave a task.
 """
 
 from __future__ import annotations
@@ -38,10 +39,14 @@ NODE_TOKENS = 4
 CONNECTED_TREES = 4
 #: Largest group in which the partners for that are looked for.
 GROUP = 400
+#: Standard deviations by which an estimate may fall short before a pair counts as surely not linked.
+CERTAIN = 7
 #: Shingles that a task compares with each other at a time, about twice as many at most. Each
 #: document counts as SET_COST more, which bounds the number of short ones.
 CELL_SHINGLES = 1 << 20
 SET_COST = 1000
+#: Rows of 64 bits in the map that tells which texts are needed, however many there are.
+MAP_ROWS = 1 << 17
 
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -91,21 +96,31 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` (id, text) of the ``wanted`` distinct ids. A small map of bits leaves out most others before the
+    join, so that their texts are not shuffled."""
+    row = F.pmod(F.xxhash64("id"), F.lit(MAP_ROWS)).alias("row")
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(id, 'bit'), 64) AS int))")
+    needed = wanted.groupBy(row).agg(F.bit_or(bit).alias("bits"))
+    return (texts.withColumn("row", row).join(F.broadcast(needed), "row").where(F.col("bits").bitwiseAND(bit) != 0)
+            .select("id", "text").join(wanted, "id"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold, written out once."""
     wanted = cut_lineage(pairs.distinct())
     used = wanted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    own = texts.join(used, "id", "left_semi")
+    own = _texts_of(texts, used)
     joined = (wanted.join(own.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(own.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
               .select("a", "b", "text_a", "text_b"))
     return cut_lineage(joined.mapInArrow(partial(_similar, size=size, percent=percent), "a long, b long"))
 
 
-def _least_agreement(percent: int) -> int:
-    """Minwise tokens in which linked sets agree, less three standard deviations."""
+def _least_agreement(percent: int, deviations: int = 3) -> int:
+    """Minwise tokens in which linked sets agree, less some standard deviations."""
     share = percent / 100
-    return int(SKETCH * share - 3 * (SKETCH * share * (1 - share)) ** 0.5)
+    return int(SKETCH * share - deviations * (SKETCH * share * (1 - share)) ** 0.5)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -167,6 +182,36 @@ def connecting_links(ids: list[int], labels: list[int], outside: list[bool], set
     return links
 
 
+def may_be_linked(tree: int, labels: np.ndarray, outside: np.ndarray, sizes: np.ndarray, nodes: np.ndarray,
+                  codes: np.ndarray, percent: int) -> np.ndarray:
+    """Which documents of a node a link may connect with another label, by their sketches ``codes``. One
+    side of such a link is ``outside``. Pairs that met in an earlier tree are left to that one."""
+    least = _least_agreement(percent, CERTAIN)
+    found = np.zeros(len(labels), bool)
+    for i in np.flatnonzero(outside).tolist():
+        fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        others = np.flatnonzero(fits & (labels != labels[i]))
+        others = others[np.count_nonzero(codes[others] == codes[i], axis=1) >= least]
+        others = others[~(nodes[others, :tree] == nodes[i, :tree]).any(axis=1)]
+        found[others] = True
+        found[i] |= len(others) > 0
+    return found
+
+
+def _possible_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The documents (cell, tree, id, label, outside, n_shingles, nodes, sketch), sorted by cell, that may
+    have links to another label of their cell."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, cell in groupby(rows, itemgetter(0)):
+        cells, trees, ids, labels, outside, sizes, nodes, sketches = zip(*cell)
+        codes = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
+        kept = pa.array(may_be_linked(trees[0], np.array(labels), np.array(outside), np.array(sizes), np.array(nodes),
+                                      codes, percent))
+        if kept.true_count:
+            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(ids, pa.int64()), pa.array(labels, pa.int64()),
+                                              pa.array(outside, pa.bool_())], ["cell", "id", "label", "outside"]).filter(kept)
+
+
 def _links_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of documents (cell, id, label, outside, shingles), which come sorted by cell."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -184,11 +229,11 @@ def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 
 def _links_between_labels(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the labels of each node; members are (node, id, label).
+    """Links (a, b) that connect the labels of each node; members are (tree, node, id, label).
 
     One side of every such link is outside the node's largest label, so only those documents meet
     all others. Large nodes are cut into rows of all documents and columns of those outside, and
-    each cell is compared alone.
+    each cell is compared alone. Texts are read only for documents whose sketches leave a link possible.
     """
     weighed = members.join(sets.select("id", (F.col("n_shingles") + SET_COST).alias("weight")).distinct(), "id")
     nodes = (weighed.groupBy("node", "label").agg(F.sum("weight").alias("weight")).groupBy("node")
@@ -200,14 +245,19 @@ def _links_between_labels(members: DataFrame, sets: DataFrame, texts: DataFrame,
     place = F.xxhash64("id", "node")
     cells = F.expr("""concat(transform(sequence(0L, columns - 1), c -> array(row, c)),
                              if(outside, transform(array_remove(sequence(0L, rows - 1), row), r -> array(r, column)), array()))""")
-    dealt = cut_lineage(members.join(nodes, "node")
-                        .withColumns({"outside": F.col("label") != F.col("common"), "row": F.pmod(place, "rows"),
-                                      "column": F.pmod(place, "columns")})
-                        .select("node", "id", "label", "outside", F.explode(cells).alias("cell"))
-                        .select(F.xxhash64("node", "cell").alias("cell"), "id", "label", "outside"))
-    own = (texts.join(dealt.select("id").distinct(), "id", "left_semi")
+    dealt = (members.join(nodes, "node")
+             .withColumns({"outside": F.col("label") != F.col("common"), "row": F.pmod(place, "rows"),
+                           "column": F.pmod(place, "columns")})
+             .select("tree", "node", "id", "label", "outside", F.explode(cells).alias("cell"))
+             .select(F.xxhash64("node", "cell").alias("cell"), "tree", "id", "label", "outside"))
+    possible = cut_lineage(dealt.join(sets.select("id", "n_shingles", "nodes", "sketch"), "id")
+                           .select("cell", "tree", "id", "label", "outside", "n_shingles", "nodes", "sketch")
+                           .repartition("cell").sortWithinPartitions("cell")
+                           .mapInArrow(partial(_possible_in_cells, percent=percent),
+                                       "cell long, id long, label long, outside boolean"))
+    own = (_texts_of(texts, possible.select("id").distinct())
            .mapInArrow(partial(_shingles, size=size), "id long, shingles binary").where("length(shingles) > 0").distinct())
-    return cut_lineage(dealt.join(own, "id").select("cell", "id", "label", "outside", "shingles")
+    return cut_lineage(possible.join(own, "id").select("cell", "id", "label", "outside", "shingles")
                        .repartition("cell").sortWithinPartitions("cell")
                        .mapInArrow(partial(_links_in_cells, percent=percent), "a long, b long"))
 
@@ -226,7 +276,8 @@ def _best_pairs(pairs: DataFrame) -> DataFrame:
 
 def _nodes(sets: DataFrame) -> DataFrame:
     """(tree, node, size, id) of every representative in the nodes where it meets others."""
-    members = sets.select(F.posexplode("nodes").alias("tree", "node"), "id").distinct()
+    # Dealt by node once, for all three steps.
+    members = sets.select(F.posexplode("nodes").alias("tree", "node"), "id").repartition("node").distinct()
     shared = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     return cut_lineage(members.join(shared, "node"))
 
@@ -258,7 +309,7 @@ def link_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     best = _best_pairs(_pairs_in_groups(members, sets, percent))
     links = _confirmed(best, texts, shingle_words, percent)
     labelled = (members.join(connected_components(links), "id", "left")
-                .select("node", "id", F.coalesce("component", "id").alias("label")))
+                .select("tree", "node", "id", F.coalesce("component", "id").alias("label")))
     links = links.unionByName(_links_between_labels(labelled, sets, texts, shingle_words, percent))
     components = connected_components(links)
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from agrolens.llm.near_duplicates import connecting_links, link_near_duplicates
+from agrolens.llm.near_duplicates import SKETCH, TREES, connecting_links, link_near_duplicates, may_be_linked
 
 
 def test_every_link_is_found_among_many_texts_of_one_template(spark):
@@ -28,3 +28,14 @@ def test_a_group_of_near_copies_yields_only_the_links_that_connect_it():
     ids = list(range(51))
     links = connecting_links(ids, ids, [n > 0 for n in ids], sets, 80)
     assert len(links) == 49 and {n for link in links for n in link} == set(range(50))
+
+
+def test_full_sets_are_wanted_once_and_only_where_a_link_is_possible():
+    # Sets 0 and 1 agree in 70 percent of their tokens, 2 and 3 in 40 percent of those of set 0.
+    codes = np.tile(np.arange(4, dtype=np.uint8)[:, None], SKETCH)
+    codes[1, : SKETCH * 7 // 10] = 0
+    codes[2:, -SKETCH * 4 // 10 :] = 0
+    labels, sizes, nodes = np.arange(4), np.full(4, 100), np.arange(4 * TREES).reshape(4, TREES)
+    nodes[:, [3, 5]] = 0
+    wanted = [may_be_linked(tree, labels, labels > 0, sizes, nodes, codes, 80).tolist() for tree in (3, 5)]
+    assert wanted == [[True, True, False, False], [False] * 4]
