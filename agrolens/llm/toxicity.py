@@ -47,6 +47,8 @@ MEASURES = TOP_WORDS + 2
 MAP_BITS = 26
 BLOCK_ROWS = 1 << 19
 REMEMBERED_WORDS = 400_000
+#: Words of the texts spelled at a time, however many a batch of texts brings.
+SPELLED_WORDS = 10_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _LENGTH_BITS = 56
@@ -235,9 +237,11 @@ def _new_words(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 new.update(set(text.as_py().split()) - seen)
             seen |= new
             words = list(new)
-            number, endings = spell(words)
-            kept = np.unique(number[_telling_places(endings, shared.value)])
-            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in kept], pa.binary())], ["word"])
+            for begin in range(0, len(words), SPELLED_WORDS):
+                part = words[begin : begin + SPELLED_WORDS]
+                number, endings = spell(part)
+                kept = np.unique(number[_telling_places(endings, shared.value)])
+                yield pa.RecordBatch.from_arrays([pa.array([part[i] for i in kept], pa.binary())], ["word"])
 
     return run
 
@@ -316,15 +320,17 @@ class ToxicityModel:
         telling = cut_lineage(self.telling_words(texts.select("text")))
         telling_map = _bit_map(telling.select(F.col("word").bitwiseAND(F.lit((1 << MAP_BITS) - 1)).alias("slot")))
         found = F.arrow_udf(_maybe_telling(spark.sparkContext.broadcast(telling_map)), "array<long>")
-        words = (texts.select("key", found("text").alias("found"))
-                 .select("key", F.col("found")[0].alias("n"), F.explode(F.slice("found", 2, F.size("found"))).alias("word"))
-                 .distinct())
+        # Equal texts are told apart by their row until each is measured, so that words are shuffled less often.
+        words = (texts.select("key", F.monotonically_increasing_id().alias("row"), found("text").alias("found"))
+                 .select("key", "row", F.col("found")[0].alias("n"),
+                         F.explode(F.slice("found", 2, F.size("found"))).alias("word")))
         largest = F.slice(F.sort_array(F.collect_list(F.greatest("difference", F.lit(0.0))), asc=False), 1, TOP_WORDS)
-        return (words.join(telling, "word").groupBy("key")
+        return (words.join(telling, "word").groupBy("key", "row")
                 .agg(largest.alias("top"), (F.sum("difference") / F.first("n")).alias("mean"),
                      F.cbrt(F.sum(F.pow(F.greatest("difference", F.lit(0.0)), F.lit(3.0))) / F.first("n")).alias("cubic"))
                 .select("key", F.array(*[F.coalesce(F.get("top", F.lit(i)), F.lit(0.0)) for i in range(TOP_WORDS)],
-                                       "cubic", "mean").alias("measures")))
+                                       "cubic", "mean").alias("measures"))
+                .groupBy("key").agg(F.first("measures").alias("measures")))
 
 
 def _keyed(text_column: str) -> list:

@@ -3,7 +3,10 @@
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,12 @@ def test_long_repeated_and_empty_tables(spark):
     assert len(found) == 204 and len({s for i, s in found if i in (1, 302)}) == 1
     assert dict(found)[301] > dict(found)[300]
     assert score_toxicity(table.where("false"), model).collect() == []
+
+
+def test_many_new_words_of_a_batch_are_spelled_in_parts(monkeypatch):
+    monkeypatch.setattr(toxicity, "SPELLED_WORDS", 100)
+    every_spelling = SimpleNamespace(value=np.full(1 << toxicity.MAP_BITS - 6, np.iinfo(np.uint64).max, np.uint64))
+    texts = [b" ".join(b"word%d" % n for n in range(start, start + 500)) for start in (0, 250)]
+    parts = list(toxicity._new_words(every_spelling)(iter([pa.record_batch([pa.array(texts)], ["text"])])))
+    assert max(part.num_rows for part in parts) == 100
+    assert sorted(word for part in parts for word in part.column(0).to_pylist()) == sorted(b"word%d" % n for n in range(750))
