@@ -1,12 +1,16 @@
 """Feed parsing, replay and mart builders against a sequential reference replay."""
 
+import datetime
 import os
+import re
 from decimal import Decimal
 
 import pytest
 
+from agrolens.operators.timeline import END_ID
 from agrolens.plans import feed_reports, mart_jobs
 from agrolens.plans.model import Mart
+from agrolens.sources import weather_feed
 from tests import brute
 
 DATA = os.environ.get("TEST_DATA_DIR", "")
@@ -88,3 +92,16 @@ def test_views_stay_in_the_jvm(spark):
     for job in (dashboards.production_view, dashboards.revenue_per_hectare, dashboards.price_seasonality):
         plan = job(spark, ROOTS[0])._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_loads_are_dated_without_their_bodies(spark):
+    # Made-up weather bodies of one municipality, the second of which replaces the first.
+    body = '{"daily": {"time": ["2024-01-0%d"], "precipitation_sum": [1.5], "et0_fao_evapotranspiration": [2.0]}}'
+    bodies = spark.createDataFrame(
+        [(n, 7, "2024-01-01", "2024-01-09", datetime.datetime(2024, 2, n), 200, body % n) for n in (1, 2)],
+        "body_id long, municipality_id int, start_date string, end_date string, fetched_at timestamp, http_status int, body string")
+    rows = weather_feed.rows(weather_feed.attempts(bodies))
+    assert [(r.date.day, r.valid_until.body_id) for r in rows.orderBy("body_id").collect()] == [(1, 2), (2, END_ID)]
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    windows = re.findall(r"^\(\d+\) Window\nInput \[\d+\]: (.*)$", plan, re.M)
+    assert windows and not any("days" in columns or "_d#" in columns for columns in windows)
