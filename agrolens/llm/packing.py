@@ -8,15 +8,18 @@ whose weighted residual norm is smallest afterwards. Longer pieces go first.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,9 @@ from agrolens.functions.plan import cut_lineage
 from agrolens.session import ship_package
 
 END_OF_DOCUMENT = 2
-#: Memory for chunks of text and their ids that a worker fills before it forgets those not used since the
-#: last time, and what one takes besides its characters and ids.
-REMEMBERED_BYTES, CHUNK_BYTES = 32_000_000, 200
+#: Text tokenised at once, and memory for chunks of text and their ids that a worker fills before it
+#: forgets those that the text at hand does not use.
+SLICE_BYTES, REMEMBERED_BYTES = 16_000_000, 64_000_000
 
 
 @dataclass(frozen=True)
@@ -44,97 +47,117 @@ class Capacity:
 GROUP_PIECES = 50_000
 
 
-#: White space before a space, where text must not be cut.
-_WIDE_SPACE = re.compile(r"\s ")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+_PUNCTUATION, _ALPHANUMERIC = np.zeros((2, 256), bool)
+_PUNCTUATION[list(string.punctuation.encode())] = True
+_ALPHANUMERIC[list((string.ascii_letters + string.digits).encode())] = True
 
 
-class _Chunks(dict):
-    """Ids of text chunks as little-endian 32-bit bytes, tokenised once per worker."""
+def _token_starts(data: np.ndarray) -> np.ndarray:
+    """Marks positions of UTF-8 text, and its end, where a byte-level tokenizer surely begins a token:
+    a space or line feed after a visible character, and punctuation after a letter or digit."""
+    starts = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero((data == 32) | (data == 10))
+    last, middle, lead = data[at - 1], data[at - 2], data[at - 3]
+    # White space of more than one byte begins with C2 and ends below A1, or begins with E1 9A, E2 80, E2 81 or E3 80.
+    wide = (middle == 0xC2) & (last < 0xA1) | (lead >= 0xE1) & (lead <= 0xE3) & np.isin(middle, (0x80, 0x81, 0x9A))
+    starts[at[(last > 32) & ~((last >= 0x80) & wide)]] = True
+    at = np.flatnonzero(_PUNCTUATION[data])
+    last, middle = data[at - 1], data[at - 2]
+    # After C3 come the accented Latin letters, and the signs for times and divided by.
+    starts[at[_ALPHANUMERIC[last] | (middle == 0xC3) & (last != 0x97) & (last != 0xB7)]] = True
+    return starts
+
 
-    def __init__(self, tokenizer, before: str):
-        self.tokenizer, self.before, self.size, self.older = tokenizer, before, 0, {}
-        self.opens = np.zeros(tokenizer.get_vocab_size() + 1, bool)
-        for token, number in tokenizer.get_vocab().items():
-            self.opens[number] = token.startswith("\u0120")  # how a byte-level vocabulary writes a space
+class _Chunks:
+    """Ids of text chunks as little-endian 32-bit bytes, tokenised once per worker."""
 
-    def _encoded(self, chunks: list[str]) -> Iterator[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([self.before + chunk for chunk in chunks], add_special_tokens=False)
-        return (np.array(e.ids, "<u4").tobytes() for e in encoded)
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    def _encoded_together(self, chunks: list[str]) -> Iterator[bytes]:
-        """One call for all chunks, each with a space before it, at which the ids are cut apart again."""
-        text = "".join([" " + chunk for chunk in chunks])
+        self.tokenizer = Tokenizer.from_file(path)
+        #: Texts that the tokenizer reads as one token.
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.opens = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.opens[number] = token.startswith(("\u0120", "\u010a"))  # how the vocabulary writes a space and a line feed
+        self.chunks = self.ids = pa.array([], pa.large_binary())
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode() for chunk in chunks.to_pylist()]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.large_binary())
+
+    def _encoded_together(self, chunks: pa.Array) -> pa.Array:
+        """One call for chunks that each begin with their only white space, where the ids are cut apart again."""
+        text = b"".join(chunks.to_pylist()).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        cuts = (4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
-        data = ids.tobytes()
+        cuts = 4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))
         if len(cuts) != len(chunks) + 1:
             return self._encoded(chunks)
-        return (data[begin:end] for begin, end in zip(cuts, cuts[1:]))
-
-    def learn(self, chunks: set[str]) -> None:
-        if self.size > REMEMBERED_BYTES:
-            self.older, self.size = dict(self), 0
-            self.clear()
-        new = [chunk for chunk in chunks if chunk not in self]
-        self.update((chunk, self.older[chunk]) for chunk in new if chunk in self.older)
-        unknown = [chunk for chunk in new if chunk not in self.older]
-        joinable = [chunk for chunk in unknown if self.before and chunk and not chunk[-1].isspace()]
-        if joinable:
-            self.update(zip(joinable, self._encoded_together(joinable)))
-        if len(joinable) < len(unknown):
-            single = [chunk for chunk in unknown if chunk not in self]
-            self.update(zip(single, self._encoded(single)))
-        self.size += sum(map(len, new)) * 4 + CHUNK_BYTES * len(new)
-
-
-_known: dict[str, tuple[_Chunks, _Chunks, list[str]]] = {}
-
-
-def _tokenizer(path: str) -> tuple[_Chunks, _Chunks, list[str]]:
-    """Remembered ids of chunks as they are, and of chunks that a space precedes; and the texts that the
-    tokenizer reads as one special token."""
-    if path not in _known:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        return _binary(cuts, ids)
 
-        tokenizer = Tokenizer.from_file(path)
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        _known[path] = _Chunks(tokenizer, ""), _Chunks(tokenizer, " "), special
-    return _known[path]
+    def _learn(self, new: pa.Array) -> None:
+        joinable = pc.match_substring_regex(new, r"^[ \n]\S+$")
+        single, joined = new.filter(pc.invert(joinable)), new.filter(joinable)
+        ids = [self._encoded_together(joined[k : k + 10_000]) for k in range(0, len(joined), 10_000)]
+        self.chunks = pa.concat_arrays([self.chunks, single, joined])
+        self.ids = pa.concat_arrays([self.ids, self._encoded(single), *ids])
 
+    def spell(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk."""
+        found = chunks.dictionary_encode()
+        place = pc.index_in(found.dictionary, value_set=self.chunks)
+        if place.null_count:
+            new = found.dictionary.filter(place.is_null())
+            if self.chunks.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+                used = place.drop_null()
+                self.chunks, self.ids = self.chunks.take(used), self.ids.take(used)
+            self._learn(new)
+            place = pc.index_in(found.dictionary, value_set=self.chunks)
+        return self.ids.take(place.take(found.indices))
 
-def _cut(text: str, special: list[str]) -> tuple[list[str], list[str]]:
-    """Chunks as they are, then chunks without the space that precedes each. A text with a special
-    token stays whole.
 
-    A byte-level tokenizer starts a new token at every space after a visible character, so the
-    ids of the chunks, joined, are the ids of the text.
-    """
-    if any(token in text for token in special):
-        return [text], []
-    if _WIDE_SPACE.search(text):
-        return _BEFORE_SPACE.split(text), []
-    first, *rest = text.split(" ")
-    return [first], rest
+def _binary(cuts: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between ``cuts``, which are in bytes."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
 
+_known: dict[str, _Chunks] = {}
 
-def token_bytes(texts: list[str | None], tokenizer_path: str) -> Iterator[bytes]:
-    """For each text its ids, then the end mark, as little-endian unsigned 32-bit integers."""
-    plain, spaced, special = _tokenizer(tokenizer_path)
+
+def token_bytes(texts: list[bytes | None], tokenizer_path: str) -> Iterator[bytes]:
+    """For each UTF-8 text its ids, then the end mark, as little-endian unsigned 32-bit integers.
+
+    Texts are cut where a token surely begins, so the ids of the chunks, joined, are the ids of the
+    text. A text with a special token stays whole.
+    """
+    if tokenizer_path not in _known:
+        _known[tokenizer_path] = _Chunks(tokenizer_path)
+    known = _known[tokenizer_path]
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    for begin in range(0, len(texts), 256):
-        split = [_cut(text or "", special) for text in texts[begin : begin + 256]]
-        plain.learn(set().union(*(first for first, _ in split)))
-        spaced.learn(set().union(*(rest for _, rest in split)))
-        for first, rest in split:
-            yield b"".join([*map(plain.__getitem__, first), *map(spaced.__getitem__, rest), end])
+    texts = [text or b"" for text in texts]
+    slices = np.cumsum([len(text) for text in texts]) // SLICE_BYTES
+    for _, group in groupby(zip(slices.tolist(), texts), itemgetter(0)):
+        part = [text for _, text in group]
+        data, edges = b"".join(part), np.cumsum([0, *map(len, part)])
+        starts = _token_starts(np.frombuffer(data, np.uint8))
+        for text, begin in zip(part, edges.tolist()):
+            if any(token in text for token in known.special):
+                starts[begin : begin + len(text)] = False
+        starts[edges] = True
+        cuts = np.flatnonzero(starts)
+        ids = known.spell(_binary(cuts, data))
+        _, offsets, spelled = ids.buffers()
+        at = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, edges)].tolist() if len(ids) else [0] * len(edges)
+        for begin, stop in zip(at, at[1:]):
+            yield spelled[begin:stop].to_pybytes() + end if stop > begin else end
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        texts = batch.column("text").to_pylist()
+        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
         for row, ids in zip(batch.column("row").to_pylist(), token_bytes(texts, tokenizer_path)):
             total = len(ids) // 4
             cuts = [0, *range((total - 1) % length + 1, total + 1, length)]
