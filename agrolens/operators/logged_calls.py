@@ -42,7 +42,9 @@ def _integer(v: Column, name: str, optional: bool = False) -> tuple[Column, Colu
 
 def parse_calls(calls: DataFrame) -> DataFrame:
     """(event_id, tool, arguments) -> plus ok, municipality, crop, year, first_year, last_year."""
-    v = F.try_parse_json(F.col("arguments"))
+    # A column of its own, so that the text is parsed once and not for every field.
+    calls = calls.withColumn("_arguments", F.try_parse_json(F.col("arguments")))
+    v = F.col("_arguments")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     m_ok, m = _string(v, "municipality")
     c_ok, c = _string(v, "crop")

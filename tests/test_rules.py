@@ -125,6 +125,12 @@ def test_logged_call_arguments_are_typed(spark):
     assert ok == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False, 7: False}
 
 
+def test_call_arguments_are_parsed_once(spark, capsys):
+    calls = spark.createDataFrame([(1, "prices", "{}")], "event_id bigint, tool string, arguments string")
+    parse_calls(calls).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_pattern_index_finds_every_match(spark):
     names = spark.createDataFrame([(n,) for n in ["Ijuí", "Passo Fundo", "Boa Ígu", "São Micoran", "Cruz Alta"]],
                                   "name string")
